@@ -35,15 +35,24 @@ def quote_count(line: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """Raw (still quoted) fields of a line; an unclosed quote runs to the end."""
-    return F.when(quote_count(line) % 2 == 0, F.split(line, _SPLIT_EVEN, -1)).otherwise(
-        F.split(line, _SPLIT_ODD, -1)
+    """Raw (still quoted) fields of a line; an unclosed quote runs to the end.
+
+    Most lines hold no quote at all and split on every comma; only lines with
+    quotes pay for the quote-aware pattern.
+    """
+    quotes = quote_count(line)
+    return (
+        F.when(quotes == 0, F.split(line, ",", -1))
+        .when(quotes % 2 == 0, F.split(line, _SPLIT_EVEN, -1))
+        .otherwise(F.split(line, _SPLIT_ODD, -1))
     )
 
 
 def unquote(field: Column) -> Column:
     """Field value: enclosing quotes removed and ``""`` inside them read as ``"``."""
-    return F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
+    return F.when(F.instr(field, '"') == 0, field).otherwise(
+        F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
+    )
 
 
 def parse_long(text: Column) -> Column:
@@ -62,6 +71,21 @@ def _field(i: int) -> Column:
     return unquote(F.try_element_at(F.col("_fields"), F.lit(i + 1)))
 
 
+def _parse_once(lines: DataFrame, typed: list[Column]) -> DataFrame:
+    """Split each non-header line and type its fields, evaluating the parse once per line.
+
+    The typed fields come out of a one-element ``inline`` generator. Filters
+    on them (such as "valid lines only") then stay above the generator
+    instead of being pushed below it with the parse expressions copied in.
+    """
+    split = lines.where(F.col("line_no") != 0).select(
+        "line_id", "file_name", "line_no", "line", csv_fields(F.col("line")).alias("_fields")
+    )
+    return split.select(
+        "line_id", "file_name", "line_no", "line", F.inline(F.array(F.struct(*typed)))
+    )
+
+
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Every non-header rating line, parsed: the line columns, typed fields and ``reason``.
 
@@ -69,17 +93,15 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     ``field_count``, ``bad_user_id``, ``bad_movie_id`` or ``bad_rating``. The
     timestamp never rejects a line; it is null unless it is an integer.
     """
-    fields = lines.where(F.col("line_no") != 0).withColumn("_fields", csv_fields(F.col("line")))
-    parsed = fields.select(
-        "line_id",
-        "file_name",
-        "line_no",
-        "line",
-        F.size("_fields").alias("_n"),
-        parse_long(_field(0)).alias("user_id"),
-        parse_long(_field(1)).alias("movie_id"),
-        parse_finite_double(_field(2)).alias("rating"),
-        parse_long(_field(3)).alias("ts"),
+    parsed = _parse_once(
+        lines,
+        [
+            F.size("_fields").alias("_n"),
+            parse_long(_field(0)).alias("user_id"),
+            parse_long(_field(1)).alias("movie_id"),
+            parse_finite_double(_field(2)).alias("rating"),
+            parse_long(_field(3)).alias("ts"),
+        ],
     )
     reason = (
         F.when(F.col("_n") != 4, "field_count")
@@ -96,17 +118,15 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a valid line, else ``unclosed_quote``,
     ``field_count`` or ``bad_movie_id``. Title and genres stay verbatim.
     """
-    fields = lines.where(F.col("line_no") != 0).withColumn("_fields", csv_fields(F.col("line")))
-    parsed = fields.select(
-        "line_id",
-        "file_name",
-        "line_no",
-        "line",
-        (quote_count(F.col("line")) % 2 == 0).alias("_closed"),
-        F.size("_fields").alias("_n"),
-        parse_long(_field(0)).alias("movie_id"),
-        _field(1).alias("title"),
-        _field(2).alias("genres"),
+    parsed = _parse_once(
+        lines,
+        [
+            (quote_count(F.col("line")) % 2 == 0).alias("_closed"),
+            F.size("_fields").alias("_n"),
+            parse_long(_field(0)).alias("movie_id"),
+            _field(1).alias("title"),
+            _field(2).alias("genres"),
+        ],
     )
     reason = (
         F.when(~F.col("_closed"), "unclosed_quote")
