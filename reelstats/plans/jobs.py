@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.operators import catalogue, genre_stats, joins, models, movies, quality, sketches, tags, users
+from reelstats.operators import catalogue, genre_stats, joins, models, movies, quality, similarity, sketches, tags, users
 from reelstats.plans import ingest
 from reelstats.plans.report import rating_report
 from reelstats.sources.csv_lines import parse_movie_lines, parse_rating_lines, valid_movie_rows, valid_rating_rows
 from reelstats.sources.sinks import write_results
 from reelstats.sources.tables import RatingTables
-from reelstats.sources.workspace import new_output_dir
+from reelstats.sources.workspace import new_output_dir, shared_dir
 from reelstats.streaming import ratings as streams
 
 # Default movie for the single-movie question, and default title for the
@@ -229,6 +229,17 @@ def distinct_raters_per_genre_job(spark: SparkSession, folder: str) -> DataFrame
     return users.distinct_raters_per_genre(t.movies, t.ratings, t.vocab)
 
 
+def movie_similarity_top_k_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return similarity.movie_similarity_top_k(t.movies, t.ratings)
+
+
+def rater_overlap_components_job(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    t = _t(spark, folder)
+    return similarity.rater_overlap_components(t.movies, t.ratings)
+
+
 # --- rating log hygiene ----------------------------------------------------------
 
 def latest_rating_per_user_movie_job(spark: SparkSession, folder: str) -> DataFrame:
