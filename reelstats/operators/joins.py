@@ -49,6 +49,7 @@ def split_hot_key_join(
     how: str = "inner",
     split_rows: int = SPLIT_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``key`` without one task per heavy key.
 
@@ -56,8 +57,14 @@ def split_hot_key_join(
     the key's ``small`` rows are copied once per salt value; every other key
     keeps salt 0. The join then runs on (key, salt), so no task receives more
     than about ``split_rows`` rows of one key. Results equal a plain join.
+
+    ``key_source`` (default ``big``) is the table whose key counts decide
+    which keys are heavy. When ``big`` is an aggregate of a raw table, the raw
+    table's counts bound ``big``'s and are cheaper to get: one partial count
+    over a single column instead of recomputing the aggregate.
     """
-    hot = F.broadcast(heavy_keys(big, key, split_rows, max_hot_keys))
+    source = big if key_source is None else key_source
+    hot = F.broadcast(heavy_keys(source.select(key), key, split_rows, max_hot_keys))
     salted_big = (
         big.join(hot, key, "left")
         .withColumn(

@@ -1,8 +1,10 @@
 """Per-user analyses: activity, genre profiles and user-centred genre means.
 
-Ratings are first reduced per (user, movie), then joined to the catalogue's
-code rows with :func:`split_hot_key_join`, because a heavily rated movie
-keeps one row per rater even after that reduction.
+Valid ratings are joined to the catalogue's code rows with
+:func:`split_hot_key_join` (a heavily rated movie would otherwise send all its
+ratings to one task) and reduced per (user, genre); that reduction starts in
+the join's own tasks. Reducing per (user, movie) first would not pay: those
+pairs are nearly unique, so it would add a shuffle without shrinking rows.
 """
 
 from __future__ import annotations
@@ -37,16 +39,12 @@ def user_rating_stats(ratings: DataFrame) -> DataFrame:
 
 def user_genre_totals(movies: DataFrame, ratings: DataFrame, vocab: DataFrame, **split) -> DataFrame:
     """Exploded rating count ``n`` and sum ``s`` per (user_id, genre)."""
-    per_pair = (
-        valid_ratings(ratings)
-        .groupBy("user_id", "movie_id")
-        .agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
-    )
+    rated = valid_ratings(ratings).select("user_id", "movie_id", "rating")
     codes = movie_code_rows(movies, vocab).select("movie_id", "genre")
     return (
-        split_hot_key_join(per_pair, codes, "movie_id", **split)
+        split_hot_key_join(rated, codes, "movie_id", **split)
         .groupBy("user_id", "genre")
-        .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+        .agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
     )
 
 
