@@ -157,17 +157,55 @@ def rating_histogram_per_genre(movies: DataFrame, ratings: DataFrame, vocab: Dat
     return totals.select("genre", F.col("value").alias("rating"), F.col("n").alias("rating_count"))
 
 
+def weighted_median(hist: DataFrame, group: str, value: str, weight: str) -> DataFrame:
+    """Exact median of ``value`` per ``group`` from (group, value, weight) histogram rows.
+
+    The middle value for an odd total weight, the mean of the two middle
+    values for an even one. Rows are range-partitioned by (group, value), so
+    each task holds a contiguous slice of values; prefix weights are summed
+    inside each slice and offset by the weights of the slices before it (a
+    table of one row per slice and group). No task ever holds all values of
+    a group, however many distinct values it has.
+    """
+    ranged = (
+        hist.where(F.col(weight) > 0)
+        .repartitionByRange(group, value)
+        .withColumn("_slice", F.spark_partition_id())
+    )
+    in_slice = Window.partitionBy("_slice", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.sum(weight).over(in_slice))
+    slice_totals = ranged.groupBy("_slice", group).agg(F.sum(weight).alias("_w"))
+    before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slice_totals.select(
+        "_slice",
+        group,
+        F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_w").over(Window.partitionBy(group)).alias("_n"),
+    )
+    placed = local.join(offsets, ["_slice", group]).withColumn("_end", F.col("_offset") + F.col("_local"))
+    # Value rows cover 0-based positions [_end - weight, _end); pick the middle one(s).
+    low, high = F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)
+
+    def covers(pos: Column) -> Column:
+        return (F.col("_end") - F.col(weight) <= pos) & (pos < F.col("_end"))
+
+    middle = placed.where(covers(low) | covers(high))
+    return middle.groupBy(group).agg(
+        F.first("_n").alias("_n"),
+        ((F.max(F.when(covers(low), F.col(value))) + F.max(F.when(covers(high), F.col(value)))) / 2).alias("median"),
+    )
+
+
 def genre_median_rating(movies: DataFrame, ratings: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Exact median per genre, computed from the per-genre histogram of rating values.
+    """Exact median per genre, from the per-genre histogram of rating values.
 
-    ``percentile`` with a frequency column keeps one counter per distinct
-    value and merges partially, so its state grows with the number of
-    distinct scores, not with the number of ratings.
+    The histogram is a partial aggregate of the exploded ratings; the median
+    is then read off prefix counts with :func:`weighted_median`.
     """
     hist = rating_histogram_per_genre(movies, ratings, vocab)
-    return hist.groupBy("genre").agg(
-        F.sum("rating_count").alias("rating_count"),
-        F.percentile(F.col("rating"), F.lit(0.5), F.col("rating_count")).alias("median_rating"),
+    medians = weighted_median(hist, "genre", "rating", "rating_count")
+    return medians.select(
+        "genre", F.col("_n").cast("bigint").alias("rating_count"), F.col("median").alias("median_rating")
     )
 
 

@@ -290,11 +290,13 @@ def stratified_rating_sample_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- models ------------------------------------------------------------------------
 
 def als_rating_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
     t = _t(spark, folder)
     return models.als_rating_model(t.movies, t.ratings)
 
 
 def als_top_n_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
     t = _t(spark, folder)
     return models.als_top_n_recommendations(t.movies, t.ratings)
 

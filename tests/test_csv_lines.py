@@ -149,3 +149,12 @@ def test_upsert_movie_rows(spark):
         (3, "newer", "War", "drop"),
         (4, "four", "", "drop"),
     ]
+
+
+def test_csv_file_counts_do_not_depend_on_projection(spark, scratch):
+    path = f"{scratch}/ratings.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(RATING_LINES) + "\n")
+    df = read_rating_csv_files(spark, path)
+    counts = {df.count(), df.select("user_id").count(), df.select("rating").count(), len(df.collect())}
+    assert counts == {7}

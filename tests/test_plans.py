@@ -32,3 +32,16 @@ def test_movie_filter_reaches_both_scans(spark, small_dir):
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.genre_rating_stats_job(spark, small_dir))
     assert "ts:bigint" not in plan
+
+
+@pytest.mark.parametrize("name", ["top_k_movies_per_genre", "stratified_rating_sample", "top_tags_per_genre"])
+def test_top_k_is_limited_before_the_shuffle(spark, small_dir, name):
+    df = getattr(jobs, f"{name}_job")(spark, small_dir)
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit" in plan
+
+
+def test_best_movie_needs_no_window(spark, small_dir):
+    plan = _plan(jobs.top_movie_per_genre_job(spark, small_dir))
+    assert "Window" not in plan
+    assert "partial_min" in plan
