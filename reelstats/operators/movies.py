@@ -14,16 +14,12 @@ def movie_max_rating_where(movies: DataFrame, ratings: DataFrame, selector: Colu
 
     One row per distinct (movie_id, title) of the chosen rows that have a
     valid rating. A rating counts once however many genres the movie has, so
-    there is no genre explode. A selector on ``movie_id`` reaches both scans.
+    there is no genre explode. Ratings are reduced per movie before the join,
+    so a heavily rated movie is one row; a selector on ``movie_id`` also
+    reaches both scans.
     """
     chosen = movies.where(selector).select("movie_id", F.coalesce(F.col("title"), F.lit("")).alias("title")).distinct()
-    ids = chosen.select("movie_id").distinct()
-    best = (
-        valid_ratings(ratings)
-        .join(ids, "movie_id", "left_semi")
-        .groupBy("movie_id")
-        .agg(F.max("rating").alias("max_rating"))
-    )
+    best = valid_ratings(ratings).groupBy("movie_id").agg(F.max("rating").alias("max_rating"))
     return chosen.join(best, "movie_id").select("movie_id", "title", "max_rating")
 
 
@@ -72,9 +68,9 @@ def bayesian_movie_score(movies: DataFrame, ratings: DataFrame, damping: float =
     """
     per_movie = (
         valid_ratings(ratings)
-        .join(movies.select("movie_id"), "movie_id", "left_semi")
         .groupBy("movie_id")
         .agg(F.count("*").alias("rating_count"), F.sum("rating").alias("_s"))
+        .join(movies.select("movie_id"), "movie_id", "left_semi")
     )
     global_mean = per_movie.agg(F.sum("_s") / F.sum("rating_count")).scalar()
     c = F.lit(float(damping))
@@ -99,18 +95,14 @@ def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Valid ratings of movie ids missing from the catalogue, per missing id.
 
-    Ratings are reduced per (movie, user) first so the anti-join sees at most
-    one row per pair, then per movie.
+    Ratings are reduced to one row per movie first (distinct raters are
+    counted by Spark's two-phase distinct aggregation), so the anti-join
+    sees one row per movie however heavily a movie is rated.
     """
-    per_pair = (
-        valid_ratings(ratings)
-        .groupBy("movie_id", "user_id")
-        .agg(F.count("*").alias("_n"), F.min("ts").alias("_first"), F.max("ts").alias("_last"))
-    )
-    missing = per_pair.join(movies.select("movie_id"), "movie_id", "left_anti")
-    return missing.groupBy("movie_id").agg(
-        F.sum("_n").alias("rating_count"),
-        F.count("*").alias("user_count"),
-        F.min("_first").alias("first_ts"),
-        F.max("_last").alias("last_ts"),
+    per_movie = valid_ratings(ratings).groupBy("movie_id").agg(
+        F.count("*").alias("rating_count"),
+        F.countDistinct("user_id").alias("user_count"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
+    return per_movie.join(movies.select("movie_id"), "movie_id", "left_anti")
