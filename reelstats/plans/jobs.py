@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators import catalogue, genre_stats, joins, models, movies, quality, similarity, sketches, tags, users
 from reelstats.plans import ingest
-from reelstats.plans.report import rating_report
+from reelstats.plans.report import write_rating_report
 from reelstats.sources.csv_lines import parse_movie_lines, parse_rating_lines, valid_movie_rows, valid_rating_rows
 from reelstats.sources.sinks import write_results
 from reelstats.sources.tables import RatingTables
@@ -311,7 +311,7 @@ def user_genre_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
 def rating_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Answer both questions from the typed tables and write the result table."""
     t = _t(spark, folder)
-    return write_results(rating_report(t.movies, t.ratings, t.vocab), new_output_dir(spark, "rating_report"))
+    return write_rating_report(t.movies, t.ratings, t.vocab, new_output_dir(spark, "rating_report"))
 
 
 def rating_report_from_csv_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,8 +319,7 @@ def rating_report_from_csv_job(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     movie_rows = valid_movie_rows(parse_movie_lines(t.movie_lines)).select("movie_id", "title", "genres")
     rating_rows = valid_rating_rows(parse_rating_lines(t.rating_lines)).select("user_id", "movie_id", "rating", "ts")
-    report = rating_report(movie_rows, rating_rows, t.vocab)
-    return write_results(report, new_output_dir(spark, "rating_report_from_csv"))
+    return write_rating_report(movie_rows, rating_rows, t.vocab, new_output_dir(spark, "rating_report_from_csv"))
 
 
 def distinct_genres_from_csv_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,8 @@ Both answers come from one shared table: valid ratings reduced per movie
 (count, sum, best positive score), joined once to the catalogue's genre code
 rows. The genre question reduces it by genre, the movie question picks the
 winner per genre, and the two answers are stacked into one result table.
+The writing job materialises the shared table first, so the rating log is
+read once for both answers.
 """
 
 from __future__ import annotations
@@ -34,15 +36,14 @@ def genre_movie_summary(movies: DataFrame, ratings: DataFrame, vocab: DataFrame)
     )
 
 
-def rating_report(movies: DataFrame, ratings: DataFrame, vocab: DataFrame) -> DataFrame:
-    """One ``top_genre`` row and one ``top_movie`` row per genre with a positive rating.
+def report_from_summary(shared: DataFrame) -> DataFrame:
+    """Both answers from a :func:`genre_movie_summary` table.
 
     Columns: question, genre, movie_id, title, score, rating_count. The genre
     row has the highest mean (ties to the lowest code) with its exploded
     rating count; a movie row has the best single rating (ties to the lowest
     movie_id, then title). No joined rows give no rows.
     """
-    shared = genre_movie_summary(movies, ratings, vocab)
     stats = shared.groupBy("genre").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     best_genre = (
         stats.select("genre", (F.col("s") / F.col("n")).alias("score"), F.col("n").alias("rating_count"))
@@ -66,3 +67,23 @@ def rating_report(movies: DataFrame, ratings: DataFrame, vocab: DataFrame) -> Da
         F.lit(None).cast("bigint").alias("rating_count"),
     )
     return best_genre.unionByName(best_movies)
+
+
+def rating_report(movies: DataFrame, ratings: DataFrame, vocab: DataFrame) -> DataFrame:
+    """One ``top_genre`` row and one ``top_movie`` row per genre with a positive rating (lazy)."""
+    return report_from_summary(genre_movie_summary(movies, ratings, vocab))
+
+
+def write_rating_report(movies: DataFrame, ratings: DataFrame, vocab: DataFrame, out_dir: str) -> DataFrame:
+    """Write the shared summary once, answer both questions from it, write and return the report.
+
+    ``out_dir/genre_movie_summary`` holds the shared joined input, so the
+    rating log is read and aggregated once for both answers; the result
+    table is ``out_dir/report``.
+    """
+    spark = movies.sparkSession
+    summary_dir = f"{out_dir}/genre_movie_summary"
+    genre_movie_summary(movies, ratings, vocab).write.mode("errorifexists").parquet(summary_dir)
+    report_dir = f"{out_dir}/report"
+    report_from_summary(spark.read.parquet(summary_dir)).write.mode("errorifexists").parquet(report_dir)
+    return spark.read.parquet(report_dir)
