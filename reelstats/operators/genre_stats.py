@@ -19,9 +19,6 @@ from reelstats.functions.text import release_year
 from reelstats.operators.catalogue import genre_pairs_per_movie, movie_code_rows
 from reelstats.operators.joins import valid_ratings
 
-STATS_COLUMNS = ("genre", "rating_count", "total_rating", "average_rating")
-
-
 def _totals(df: DataFrame, keys: list[str | Column]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
 

@@ -17,9 +17,6 @@ from reelstats.operators.catalogue import movie_code_rows
 from reelstats.operators.genre_stats import top_movie_per_genre_from
 from reelstats.operators.joins import valid_ratings
 
-REPORT_COLUMNS = ("question", "genre", "movie_id", "title", "score", "rating_count")
-
-
 def genre_movie_summary(movies: DataFrame, ratings: DataFrame, vocab: DataFrame) -> DataFrame:
     """Per catalogue row and code: genre, movie_id, title, n, s, best (positive max or null)."""
     per_movie = (

@@ -26,10 +26,6 @@ _QUOTED = r'"((?:[^"]|"")*)"'
 _INTEGER = r"^-?[0-9]+$"
 _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
-RATING_HEADER = "userId,movieId,rating,timestamp"
-MOVIE_HEADER = "movieId,title,genres"
-
-
 def quote_count(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
 
