@@ -18,7 +18,7 @@ from reelstats.operators.catalogue import movie_code_rows, project_movies
 SPLIT_ROWS = 250_000
 # At most this many keys are split; each holds more than 1/MAX_HOT_KEYS of the
 # big side, so the broadcast list of heavy keys can never exceed this length.
-MAX_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 100_000
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.functions.ratings import utc_date
 from reelstats.operators.catalogue import movie_code_rows
 from reelstats.operators.joins import split_hot_key_join, valid_ratings
 
@@ -104,3 +105,25 @@ def distinct_raters_per_genre(movies: DataFrame, ratings: DataFrame, vocab: Data
     return genre_rater_pairs(movies, ratings, vocab, **split).groupBy("genre").agg(
         F.count("*").alias("rater_count"), F.sum("n").alias("rating_count")
     )
+
+
+def genre_cohort_ratings(movies: DataFrame, ratings: DataFrame, vocab: DataFrame, **split) -> DataFrame:
+    """Per genre and rater cohort: exploded rating count and mean.
+
+    A rater's cohort is the UTC year of the rater's first valid rating that
+    has a timestamp; raters with no timestamped rating have no cohort and
+    are left out. Comparing cohorts within a genre shows whether newer
+    raters judge a genre differently from earlier ones. Both inputs of the
+    final join are per user (a user's genre totals are at most one row per
+    genre), so a very active rater adds no skew.
+    """
+    first_seen = (
+        valid_ratings(ratings)
+        .where(F.col("ts").isNotNull())
+        .groupBy("user_id")
+        .agg(F.year(utc_date(F.min("ts"))).alias("cohort_year"))
+    )
+    totals = user_genre_totals(movies, ratings, vocab, **split).join(first_seen, "user_id")
+    return totals.groupBy("genre", "cohort_year").agg(
+        F.sum("n").alias("rating_count"), (F.sum("s") / F.sum("n")).alias("average_rating")
+    )

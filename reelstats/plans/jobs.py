@@ -224,6 +224,12 @@ def user_centered_genre_stats_job(spark: SparkSession, folder: str) -> DataFrame
     return users.user_centered_genre_stats(t.movies, t.ratings, t.vocab)
 
 
+def genre_cohort_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre and rater cohort (year of first rating): count and mean."""
+    t = _t(spark, folder)
+    return users.genre_cohort_ratings(t.movies, t.ratings, t.vocab)
+
+
 def distinct_raters_per_genre_job(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return users.distinct_raters_per_genre(t.movies, t.ratings, t.vocab)
