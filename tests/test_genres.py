@@ -139,3 +139,20 @@ def test_repeated_catalogue_id_counts_per_row(spark):
     assert stats == {"Drama": 4, "Comedy": 2}
     per_movie = genre_stats.movie_rating_stats(m, r).collect()
     assert [(x.movie_id, x.rating_count) for x in per_movie] == [(1, 2)]
+
+
+def test_no_genre_listed_can_win(spark):
+    m = fx.movies(spark, [(1, "a", "Anime"), (2, "b", "Drama"), (3, "c", "(no genres listed)")])
+    r = fx.ratings(spark, [(1, 1, 5.0, 1), (1, 2, 3.0, 2), (2, 3, 4.0, 3)])
+    stats = genre_stats.genre_rating_stats(m, r, fx.vocab(spark))
+    top = genre_stats.top_genre(stats).collect()
+    assert [(x.genre, x.rating_count, x.total_rating) for x in top] == [("NoGenreListed", 2, 9.0)]
+
+
+def test_out_of_range_scores_count(spark):
+    m = fx.movies(spark, [(1, "a", "War")])
+    r = fx.ratings(spark, [(1, 1, 9.0, 1), (2, 1, -1.0, 2)])
+    stats = genre_stats.genre_rating_stats(m, r, fx.vocab(spark)).collect()
+    assert [(x.genre, x.rating_count, x.total_rating) for x in stats] == [("War", 2, 8.0)]
+    top = genre_stats.top_movie_per_genre(m, r, fx.vocab(spark)).collect()
+    assert [(x.genre, x.movie_id, x.rating) for x in top] == [("War", 1, 9.0)]
