@@ -57,16 +57,31 @@ def _overwrite_table(table_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _run(writer, checkpoint_dir: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def _run(writer, checkpoint_dir: str, static: DataFrame | None = None) -> None:
+    """Run a query over all available input; ``static`` is kept cached meanwhile.
+
+    The static side of a stream-static join is otherwise recomputed in every
+    micro-batch; caching it computes the catalogue's code rows once per run.
+    A lost cached partition is recomputed from its lineage.
+    """
+    if static is not None:
+        static.persist()
+    try:
+        query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+    finally:
+        if static is not None:
+            static.unpersist()
+
+
+def _codes(movies: DataFrame, vocab: DataFrame) -> DataFrame:
+    return movie_code_rows(movies, vocab).select("movie_id", "title", "genre")
 
 
-def _exploded_stream(stream: DataFrame, movies: DataFrame, vocab: DataFrame, *rating_cols: str) -> DataFrame:
+def _exploded_stream(stream: DataFrame, codes: DataFrame, *rating_cols: str) -> DataFrame:
     """Valid streamed ratings joined to the static code rows: one row per genre code."""
-    codes = movie_code_rows(movies, vocab).select("movie_id", "title", "genre")
     return valid_ratings(stream).select("movie_id", *rating_cols).join(codes, "movie_id")
 
 
@@ -79,13 +94,14 @@ def streaming_genre_stats(
     micro-batch rewrites the small result table. Returns the table after all
     available input has been processed.
     """
+    codes = _codes(movies, vocab)
     stats = (
-        _exploded_stream(stream, movies, vocab, "rating")
+        _exploded_stream(stream, codes, "rating")
         .groupBy("genre")
         .agg(F.count("*").alias("rating_count"), F.sum("rating").alias("total_rating"))
         .select("genre", "rating_count", "total_rating", (F.col("total_rating") / F.col("rating_count")).alias("average_rating"))
     )
-    _run(stats.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table_dir)), checkpoint_dir)
+    _run(stats.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table_dir)), checkpoint_dir, codes)
     return stream.sparkSession.read.parquet(table_dir)
 
 
@@ -94,15 +110,15 @@ def windowed_genre_counts(
 ) -> DataFrame:
     """Per genre and UTC day window of ts: count and mean, late ratings included."""
     timed = valid_ratings(stream).where(F.col("ts").isNotNull()).withColumn("event_time", F.timestamp_seconds("ts"))
-    codes = movie_code_rows(movies, vocab).select("movie_id", "genre")
+    codes = _codes(movies, vocab)
     windows = (
         timed.select("movie_id", "rating", "event_time")
-        .join(codes, "movie_id")
+        .join(codes.select("movie_id", "genre"), "movie_id")
         .groupBy(F.window("event_time", "1 day"), "genre")
         .agg(F.count("*").alias("rating_count"), F.avg("rating").alias("average_rating"))
         .select("genre", F.col("window.start").alias("window_start"), "rating_count", "average_rating")
     )
-    _run(windows.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table_dir)), checkpoint_dir)
+    _run(windows.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table_dir)), checkpoint_dir, codes)
     return stream.sparkSession.read.parquet(table_dir)
 
 
@@ -110,13 +126,14 @@ def streaming_top_movie_per_genre(
     stream: DataFrame, movies: DataFrame, vocab: DataFrame, table_dir: str, checkpoint_dir: str
 ) -> DataFrame:
     """Maintain the best single-rated movie per genre (ties: lowest movie_id, then title)."""
+    codes = _codes(movies, vocab)
     best = (
-        _exploded_stream(stream.where(F.col("rating") > 0), movies, vocab, "rating")
+        _exploded_stream(stream.where(F.col("rating") > 0), codes, "rating")
         .groupBy("genre")
         .agg(F.min(F.struct((-F.col("rating")).alias("neg"), "movie_id", "title")).alias("_w"))
         .select("genre", "_w.movie_id", "_w.title", (-F.col("_w.neg")).alias("rating"))
     )
-    _run(best.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table_dir)), checkpoint_dir)
+    _run(best.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table_dir)), checkpoint_dir, codes)
     return stream.sparkSession.read.parquet(table_dir)
 
 
