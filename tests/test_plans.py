@@ -45,3 +45,9 @@ def test_best_movie_needs_no_window(spark, small_dir):
     plan = _plan(jobs.top_movie_per_genre_job(spark, small_dir))
     assert "Window" not in plan
     assert "partial_min" in plan
+
+
+def test_latest_rating_uses_hash_aggregation(spark, small_dir):
+    plan = _plan(jobs.latest_rating_per_user_movie_job(spark, small_dir))
+    assert "SortAggregate" not in plan
+    assert "partial_max_by" in plan or "max_by" in plan
