@@ -6,9 +6,10 @@ progress and state in a checkpoint folder, so a stopped query restarted with
 the same folder continues where it stopped: a micro-batch that was not
 committed runs again with the same input and overwrites its own output.
 
-Nothing is dropped for lateness: the aggregations carry no watermark, and
-their state is bounded by the number of keys (genres, or genres times days),
-not by the number of ratings.
+Nothing is dropped for lateness: no pipeline sets a watermark. The genre
+aggregations keep state per genre (or genre and day), bounded by keys, not
+by ratings; deduplication and current-version state grow with distinct
+rows and (user, movie) pairs, which exact answers require.
 """
 
 from __future__ import annotations
