@@ -1 +1 @@
-"""operators"""
+"""Building blocks and analyses over the catalogue, rating log and tags."""

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming pipelines over the rating log and raw rating files."""
