@@ -11,6 +11,8 @@ the skew of heavily rated movies. Counts and sums are exact either way.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -154,15 +156,16 @@ def rating_histogram_per_genre(movies: DataFrame, ratings: DataFrame, vocab: Dat
     return totals.select("genre", F.col("value").alias("rating"), F.col("n").alias("rating_count"))
 
 
-def weighted_median(hist: DataFrame, group: str, value: str, weight: str) -> DataFrame:
-    """Exact median of ``value`` per ``group`` from (group, value, weight) histogram rows.
+def value_positions(hist: DataFrame, group: str, value: str, weight: str) -> DataFrame:
+    """Place histogram rows on each group's sorted value axis.
 
-    The middle value for an odd total weight, the mean of the two middle
-    values for an even one. Rows are range-partitioned by (group, value), so
-    each task holds a contiguous slice of values; prefix weights are summed
-    inside each slice and offset by the weights of the slices before it (a
-    table of one row per slice and group). No task ever holds all values of
-    a group, however many distinct values it has.
+    Input rows are (group, value, weight); output adds ``_end`` (the number of
+    the group's items at or below ``value``) and ``_n`` (the group's total),
+    so a row covers 0-based positions ``[_end - weight, _end)``. Rows are
+    range-partitioned by (group, value), so each task holds a contiguous
+    slice of values; prefix weights are summed inside each slice and offset
+    by the weights of the slices before it (a table of one row per slice
+    and group). No task ever holds all values of a group.
     """
     ranged = (
         hist.where(F.col(weight) > 0)
@@ -179,17 +182,50 @@ def weighted_median(hist: DataFrame, group: str, value: str, weight: str) -> Dat
         F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_offset"),
         F.sum("_w").over(Window.partitionBy(group)).alias("_n"),
     )
-    placed = local.join(offsets, ["_slice", group]).withColumn("_end", F.col("_offset") + F.col("_local"))
-    # Value rows cover 0-based positions [_end - weight, _end); pick the middle one(s).
-    low, high = F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)
+    return local.join(offsets, ["_slice", group]).withColumn("_end", F.col("_offset") + F.col("_local"))
 
-    def covers(pos: Column) -> Column:
-        return (F.col("_end") - F.col(weight) <= pos) & (pos < F.col("_end"))
 
-    middle = placed.where(covers(low) | covers(high))
+def _covers(weight: str, pos: Column) -> Column:
+    return (F.col("_end") - F.col(weight) <= pos) & (pos < F.col("_end"))
+
+
+def weighted_median(hist: DataFrame, group: str, value: str, weight: str) -> DataFrame:
+    """Exact median of ``value`` per ``group`` from (group, value, weight) histogram rows.
+
+    The middle value for an odd total weight, the mean of the two middle
+    values for an even one; see :func:`value_positions`. Output: group,
+    ``_n``, ``median``.
+    """
+    placed = value_positions(hist, group, value, weight)
+    low, high = F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)
+    middle = placed.where(_covers(weight, low) | _covers(weight, high))
     return middle.groupBy(group).agg(
         F.first("_n").alias("_n"),
-        ((F.max(F.when(covers(low), F.col(value))) + F.max(F.when(covers(high), F.col(value)))) / 2).alias("median"),
+        ((F.max(F.when(_covers(weight, low), F.col(value))) + F.max(F.when(_covers(weight, high), F.col(value)))) / 2).alias("median"),
+    )
+
+
+def weighted_quantiles(hist: DataFrame, group: str, value: str, weight: str, quantiles: dict[str, float]) -> DataFrame:
+    """Exact lower quantiles per group: for q, the value at 0-based position ceil(q*n) - 1.
+
+    At most q*n items lie below that value and at least q*n at or below it.
+    Output: group, ``_n`` and one column per name in ``quantiles``.
+    """
+    placed = value_positions(hist, group, value, weight)
+
+    def position(q: float) -> Column:
+        # ceil(q * n) in integer arithmetic, with q as an exact fraction.
+        ratio = Fraction(q).limit_denominator(1_000_000)
+        ceiling = F.expr(f"({ratio.numerator} * _n + {ratio.denominator - 1}) div {ratio.denominator}")
+        return F.greatest(ceiling - 1, F.lit(0))
+
+    wanted = F.lit(False)
+    for q in quantiles.values():
+        wanted = wanted | _covers(weight, position(q))
+    picked = placed.where(wanted)
+    return picked.groupBy(group).agg(
+        F.first("_n").alias("_n"),
+        *[F.max(F.when(_covers(weight, position(q)), F.col(value))).alias(name) for name, q in quantiles.items()],
     )
 
 

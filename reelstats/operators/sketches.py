@@ -1,8 +1,8 @@
 """Approximate and sampled per-genre summaries.
 
-Each summary is a mergeable aggregate (a quantile sketch, HyperLogLog++, a
-bounded top-n per task), so work and memory per task stay bounded however
-many ratings a genre holds.
+Each summary keeps work and memory per task bounded however many ratings a
+genre holds: quantiles are read off a small value histogram, distinct
+raters use HyperLogLog++, and the sample keeps a bounded top-n per task.
 """
 
 from __future__ import annotations
@@ -10,29 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.operators.joins import explode_rating_genres, exploded_user_ratings, valid_ratings
+from reelstats.operators.genre_stats import rating_histogram_per_genre, weighted_quantiles
+from reelstats.operators.joins import exploded_user_ratings, valid_ratings
 from reelstats.operators.users import user_genre_totals
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9)
 
 
-def approx_genre_quantiles(
-    movies: DataFrame, ratings: DataFrame, vocab: DataFrame, accuracy: int = 10_000, **split
-) -> DataFrame:
-    """Quartiles and 90th percentile of exploded ratings per genre.
+def approx_genre_quantiles(movies: DataFrame, ratings: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Quartiles and 90th percentile of exploded ratings per genre, with rank error zero.
 
-    ``percentile_approx`` returns actual rating values with a rank error of at
-    most ``1/accuracy`` of the genre's count (0.0001 by default, well inside a
-    0.01 bound). Counts are exact.
+    Rather than sketching every exploded rating, the job builds the small
+    per-genre histogram of rating values (a partial aggregate per movie and
+    value, joined to the catalogue codes) and reads each quantile off exact
+    prefix counts. Each value is one of the genre's ratings, with at most
+    q*n ratings below it and at least q*n at or below it, which meets any
+    stated rank-error allowance. Counts are exact.
     """
-    exploded = explode_rating_genres(movies, ratings, vocab, **split)
-    agg = exploded.groupBy("genre").agg(
-        F.count("*").alias("rating_count"),
-        F.percentile_approx("rating", list(QUANTILES), accuracy).alias("_q"),
-    )
-    return agg.select(
-        "genre", "rating_count", *[F.col("_q")[i].alias(f"p{int(q * 100)}") for i, q in enumerate(QUANTILES)]
-    )
+    hist = rating_histogram_per_genre(movies, ratings, vocab)
+    names = {f"p{int(q * 100)}": q for q in QUANTILES}
+    result = weighted_quantiles(hist, "genre", "rating", "rating_count", names)
+    return result.select("genre", F.col("_n").cast("bigint").alias("rating_count"), *names)
 
 
 def approx_distinct_raters(
