@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.genre_stats import rating_histogram_per_genre, weighted_quantiles
-from reelstats.operators.joins import exploded_user_ratings, valid_ratings
-from reelstats.operators.users import user_genre_totals
+from reelstats.operators.catalogue import movie_code_rows
+from reelstats.operators.joins import exploded_user_ratings, split_hot_key_join, valid_ratings
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9)
 
@@ -36,9 +36,16 @@ def approx_genre_quantiles(movies: DataFrame, ratings: DataFrame, vocab: DataFra
 def approx_distinct_raters(
     movies: DataFrame, ratings: DataFrame, vocab: DataFrame, relative_sd: float = 0.01, **split
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per genre (1% standard error)."""
-    pairs = user_genre_totals(movies, ratings, vocab, **split)
-    return pairs.groupBy("genre").agg(
+    """HyperLogLog++ estimate of distinct raters per genre (1% standard error).
+
+    The sketch is built straight from the exploded ratings: each task keeps
+    one small sketch per genre and only those are shuffled and merged, so
+    neither the (user, genre) pairs nor a genre's raters gather anywhere.
+    """
+    codes = movie_code_rows(movies, vocab).select("movie_id", "genre")
+    rated = valid_ratings(ratings).select("movie_id", "user_id")
+    exploded = split_hot_key_join(rated, codes, "movie_id", **split)
+    return exploded.groupBy("genre").agg(
         F.approx_count_distinct("user_id", rsd=relative_sd).cast("bigint").alias("approx_raters")
     )
 
