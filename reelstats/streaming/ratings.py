@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelstats.functions.ratings import recency_key
 from reelstats.operators.catalogue import movie_code_rows
@@ -49,6 +50,15 @@ def read_rating_stream(
     return _file_stream(spark, SCHEMAS["ratings"], source_dir, file_glob, files_per_trigger)
 
 
+def _read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one with ``schema`` if no batch wrote it."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _overwrite_table(table_dir: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink that replaces ``table_dir`` with the batch (a complete result)."""
 
@@ -103,7 +113,7 @@ def streaming_genre_stats(
         .select("genre", "rating_count", "total_rating", (F.col("total_rating") / F.col("rating_count")).alias("average_rating"))
     )
     _run(stats.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table_dir)), checkpoint_dir, codes)
-    return stream.sparkSession.read.parquet(table_dir)
+    return _read_table(stream.sparkSession, table_dir, stats.schema)
 
 
 def windowed_genre_counts(
@@ -120,7 +130,7 @@ def windowed_genre_counts(
         .select("genre", F.col("window.start").alias("window_start"), "rating_count", "average_rating")
     )
     _run(windows.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table_dir)), checkpoint_dir, codes)
-    return stream.sparkSession.read.parquet(table_dir)
+    return _read_table(stream.sparkSession, table_dir, windows.schema)
 
 
 def streaming_top_movie_per_genre(
@@ -135,7 +145,7 @@ def streaming_top_movie_per_genre(
         .select("genre", "_w.movie_id", "_w.title", (-F.col("_w.neg")).alias("rating"))
     )
     _run(best.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table_dir)), checkpoint_dir, codes)
-    return stream.sparkSession.read.parquet(table_dir)
+    return _read_table(stream.sparkSession, table_dir, best.schema)
 
 
 def streaming_rating_dedup(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -146,7 +156,7 @@ def streaming_rating_dedup(stream: DataFrame, table_dir: str, checkpoint_dir: st
     """
     distinct_rows = valid_ratings(stream).select(*RATING_KEY).dropDuplicates(list(RATING_KEY))
     _run(distinct_rows.writeStream.outputMode("append").format("parquet").option("path", table_dir), checkpoint_dir)
-    return stream.sparkSession.read.parquet(table_dir)
+    return _read_table(stream.sparkSession, table_dir, distinct_rows.schema)
 
 
 def _latest_per_pair(rows: DataFrame) -> DataFrame:
@@ -176,7 +186,7 @@ def streaming_latest_rating(stream: DataFrame, table_dir: str, checkpoint_dir: s
     latest = _latest_per_pair(valid_ratings(stream).select(*RATING_KEY))
     _run(latest.writeStream.outputMode("update").foreachBatch(write_changes), checkpoint_dir)
     spark = stream.sparkSession
-    current = _latest_per_pair(spark.read.parquet(changes_dir).select(*RATING_KEY))
+    current = _latest_per_pair(_read_table(spark, changes_dir, latest.schema).select(*RATING_KEY))
     current.write.mode("overwrite").parquet(f"{table_dir}/current")
     return spark.read.parquet(f"{table_dir}/current")
 
@@ -205,4 +215,5 @@ def restartable_rating_ingest(lines: DataFrame, table_dir: str, quarantine_dir:
             parsed.unpersist()
 
     _run(lines.writeStream.foreachBatch(write_batch), checkpoint_dir)
-    return lines.sparkSession.read.parquet(table_dir).select("line_id", "user_id", "movie_id", "rating", "ts")
+    schema = StructType.fromDDL("line_id bigint, user_id bigint, movie_id bigint, rating double, ts bigint")
+    return _read_table(lines.sparkSession, table_dir, schema).select(*schema.fieldNames())
