@@ -53,9 +53,9 @@ def split_hot_key_join(
 ) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``key`` without one task per heavy key.
 
-    Rows of a heavy key are dealt round-robin over ``_splits`` salt values and
-    the key's ``small`` rows are copied once per salt value; every other key
-    keeps salt 0. The join then runs on (key, salt), so no task receives more
+    Rows of a heavy key are dealt over ``_splits`` salt values by a hash of the
+    whole row, so a row keeps its salt when its task runs again, and the key's
+    ``small`` rows are copied once per salt value; every other key keeps salt 0. The join then runs on (key, salt), so no task receives more
     than about ``split_rows`` rows of one key. Results equal a plain join.
 
     ``key_source`` (default ``big``) is the table whose key counts decide
@@ -71,7 +71,7 @@ def split_hot_key_join(
             "_salt",
             F.when(
                 F.col("_splits").isNotNull(),
-                F.pmod(F.monotonically_increasing_id(), F.col("_splits")),
+                F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col("_splits")),
             ).otherwise(F.lit(0)).cast("long"),
         )
         .drop("_splits")
