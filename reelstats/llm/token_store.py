@@ -34,7 +34,8 @@ FIRST_RULE = 49_408
 BLOCK_TOKENS = 1 << 20
 # A pair becomes a rule if it occurs at least this often in the block.
 MIN_PAIR_COUNT = 16
-# Replacement rounds over a block at most; each works on the shorter result of the last.
+# Replacement rounds over a block at most; each works on the shorter result of the
+# last, and they end when a round shortens the block by less than a hundredth.
 ROUNDS = 6
 
 BLOCK_SCHEMA = (
@@ -75,20 +76,26 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int = FIRST_RULE) ->
         if not len(frequent):
             break
         chosen = np.sort(ordered[starts[frequent]])
-        at = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        hit = (chosen[at] == pairs) & inside
+        # A small table of hashed pairs rules out most places before the exact search.
+        table = np.zeros(1 << 20, dtype=bool)
+        table[chosen * np.uint32(0x9E3779B1) >> 12] = True
+        places = np.flatnonzero(table[pairs * np.uint32(0x9E3779B1) >> 12] & inside)
+        at = np.minimum(np.searchsorted(chosen, pairs[places]), len(chosen) - 1)
+        exact = chosen[at] == pairs[places]
+        places, at = places[exact], at[exact]
         # Of overlapping hits every other one is taken, from the left.
-        places = np.flatnonzero(hit)
         run_start = np.concatenate(([True], np.diff(places) > 1))
         within = np.arange(len(places)) - np.flatnonzero(run_start)[np.cumsum(run_start) - 1]
-        places = places[within % 2 == 0]
-        symbols[places] = (free + at[places]).astype(np.uint16)
+        places, at = places[within % 2 == 0], at[within % 2 == 0]
+        symbols[places] = (free + at).astype(np.uint16)
         last[places] = last[places + 1]
         keep = np.ones(len(symbols), dtype=bool)
         keep[places + 1] = False
         symbols, last = symbols[keep], last[keep]
         rules.append(np.stack([chosen >> 16, chosen & 0xFFFF], axis=1).astype("<u2"))
         free += len(chosen)
+        if len(places) < len(keep) / 100:
+            break
     per_document = np.diff(np.concatenate(([0], np.flatnonzero(last) + 1)))
     return symbols.astype("<u2"), per_document, np.concatenate(rules) if rules else np.zeros((0, 2), "<u2")
 
