@@ -33,7 +33,7 @@ def genre_tokens(genres: Column) -> Column:
     gives one empty token. Tokens keep case and spaces.
     """
     text = F.coalesce(genres, F.lit(""))
-    stripped = F.regexp_replace(text, r"\|+$", "")
+    stripped = F.regexp_replace(text, r"\|+\z", "")
     return F.when((stripped == "") & (text != ""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, r"\|", -1)
     )

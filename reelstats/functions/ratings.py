@@ -35,8 +35,11 @@ def recency_key(ts: Column, rating: Column, *tie_breaks: Column) -> Column:
 
 
 def utc_date(ts: Column) -> Column:
-    """UTC calendar date of epoch seconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(ts / SECONDS_PER_DAY).cast("int"))
+    """UTC calendar date of epoch seconds, independent of the session time zone.
+
+    Null for a value so far off that no date exists for it.
+    """
+    return F.date_from_unix_date(F.floor(ts / SECONDS_PER_DAY).try_cast("int"))
 
 
 def utc_month(ts: Column) -> Column:

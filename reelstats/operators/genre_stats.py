@@ -111,7 +111,7 @@ def top_movie_per_genre(movies: DataFrame, ratings: DataFrame, vocab: DataFrame)
 def genre_stats_by_month(movies: DataFrame, ratings: DataFrame, vocab: DataFrame) -> DataFrame:
     """Statistics per genre and UTC calendar month (first day) of the rating time."""
     totals = genre_bucket_totals(
-        movies, ratings.where(F.col("ts").isNotNull()), vocab, {"month": utc_month(F.col("ts"))}
+        movies, ratings.where(utc_date(F.col("ts")).isNotNull()), vocab, {"month": utc_month(F.col("ts"))}
     )
     return _stats(totals, "genre", "month")
 
@@ -137,7 +137,7 @@ def genre_monthly_trend(movies: DataFrame, ratings: DataFrame, vocab: DataFrame)
 def rolling_genre_average(movies: DataFrame, ratings: DataFrame, vocab: DataFrame, days: int = 30) -> DataFrame:
     """Trailing ``days``-day count and mean per genre, for each day the genre has ratings."""
     totals = genre_bucket_totals(
-        movies, ratings.where(F.col("ts").isNotNull()), vocab, {"day": utc_date(F.col("ts"))}
+        movies, ratings.where(utc_date(F.col("ts")).isNotNull()), vocab, {"day": utc_date(F.col("ts"))}
     )
     day_number = F.unix_date(F.col("day"))
     trailing = Window.partitionBy("genre").orderBy(day_number).rangeBetween(-(days - 1), 0)
@@ -161,17 +161,13 @@ def value_positions(hist: DataFrame, group: str, value: str, weight: str) -> Dat
 
     Input rows are (group, value, weight); output adds ``_end`` (the number of
     the group's items at or below ``value``) and ``_n`` (the group's total),
-    so a row covers 0-based positions ``[_end - weight, _end)``. Rows are
-    range-partitioned by (group, value), so each task holds a contiguous
-    slice of values; prefix weights are summed inside each slice and offset
-    by the weights of the slices before it (a table of one row per slice
-    and group). No task ever holds all values of a group.
+    so a row covers 0-based positions ``[_end - weight, _end)``. The numeric
+    values are cut into slices of a thousandth; prefix weights are summed
+    inside each slice and offset by the weights of the slices before it (a
+    table of one row per slice and group). No task ever holds all values of a
+    group, and a row's slice depends on its value alone.
     """
-    ranged = (
-        hist.where(F.col(weight) > 0)
-        .repartitionByRange(group, value)
-        .withColumn("_slice", F.spark_partition_id())
-    )
+    ranged = hist.where(F.col(weight) > 0).withColumn("_slice", F.rint(F.col(value) * 1000))
     in_slice = Window.partitionBy("_slice", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum(weight).over(in_slice))
     slice_totals = ranged.groupBy("_slice", group).agg(F.sum(weight).alias("_w"))

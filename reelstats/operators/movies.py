@@ -14,12 +14,13 @@ def movie_max_rating_where(movies: DataFrame, ratings: DataFrame, selector: Colu
 
     One row per distinct (movie_id, title) of the chosen rows that have a
     valid rating. A rating counts once however many genres the movie has, so
-    there is no genre explode. Ratings are reduced per movie before the join,
-    so a heavily rated movie is one row; a selector on ``movie_id`` also
-    reaches both scans.
+    there is no genre explode. Only ratings of the chosen movies are reduced,
+    one row per movie and task before the shuffle; a selector on ``movie_id``
+    also reaches both scans.
     """
     chosen = movies.where(selector).select("movie_id", F.coalesce(F.col("title"), F.lit("")).alias("title")).distinct()
-    best = valid_ratings(ratings).groupBy("movie_id").agg(F.max("rating").alias("max_rating"))
+    rated = valid_ratings(ratings).join(chosen.select("movie_id").distinct(), "movie_id", "left_semi")
+    best = rated.groupBy("movie_id").agg(F.max("rating").alias("max_rating"))
     return chosen.join(best, "movie_id").select("movie_id", "title", "max_rating")
 
 
@@ -95,14 +96,14 @@ def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Valid ratings of movie ids missing from the catalogue, per missing id.
 
-    Ratings are reduced to one row per movie first (distinct raters are
-    counted by Spark's two-phase distinct aggregation), so the anti-join
-    sees one row per movie however heavily a movie is rated.
+    The missing ids are found first, from one row per rated movie; only their
+    ratings are then aggregated.
     """
-    per_movie = valid_ratings(ratings).groupBy("movie_id").agg(
+    rated = valid_ratings(ratings)
+    missing = rated.select("movie_id").distinct().join(movies.select("movie_id"), "movie_id", "left_anti")
+    return rated.join(missing, "movie_id", "left_semi").groupBy("movie_id").agg(
         F.count("*").alias("rating_count"),
         F.countDistinct("user_id").alias("user_count"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
-    return per_movie.join(movies.select("movie_id"), "movie_id", "left_anti")

@@ -15,7 +15,7 @@ from reelstats.plans import ingest
 from reelstats.plans.report import write_rating_report
 from reelstats.sources.csv_lines import parse_movie_lines, parse_rating_lines, valid_movie_rows, valid_rating_rows
 from reelstats.sources.sinks import write_results
-from reelstats.sources.tables import RatingTables
+from reelstats.sources.tables import RatingTables, stream_path
 from reelstats.sources.workspace import new_output_dir, shared_dir
 from reelstats.streaming import ratings as streams
 
@@ -383,35 +383,35 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def streaming_genre_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    stream = streams.read_rating_stream(spark, folder, "ratings.parquet")
+    stream = streams.read_rating_stream(spark, stream_path(folder, "ratings"))
     return streams.streaming_genre_stats(stream, t.movies, t.vocab, *_stream_dirs(spark, "streaming_genre_stats"))
 
 
 def windowed_genre_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    stream = streams.read_rating_stream(spark, folder, "ratings.parquet")
+    stream = streams.read_rating_stream(spark, stream_path(folder, "ratings"))
     return streams.windowed_genre_counts(stream, t.movies, t.vocab, *_stream_dirs(spark, "windowed_genre_counts"))
 
 
 def streaming_top_movie_per_genre_job(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    stream = streams.read_rating_stream(spark, folder, "ratings.parquet")
+    stream = streams.read_rating_stream(spark, stream_path(folder, "ratings"))
     return streams.streaming_top_movie_per_genre(
         stream, t.movies, t.vocab, *_stream_dirs(spark, "streaming_top_movie_per_genre")
     )
 
 
 def streaming_rating_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
-    stream = streams.read_rating_stream(spark, folder, "ratings.parquet")
+    stream = streams.read_rating_stream(spark, stream_path(folder, "ratings"))
     return streams.streaming_rating_dedup(stream, *_stream_dirs(spark, "streaming_rating_dedup"))
 
 
 def streaming_latest_rating_job(spark: SparkSession, folder: str) -> DataFrame:
-    stream = streams.read_rating_stream(spark, folder, "ratings.parquet")
+    stream = streams.read_rating_stream(spark, stream_path(folder, "ratings"))
     return streams.streaming_latest_rating(stream, *_stream_dirs(spark, "streaming_latest_rating"))
 
 
 def restartable_rating_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    lines = streams.read_line_stream(spark, folder, "rating_lines.parquet")
+    lines = streams.read_line_stream(spark, stream_path(folder, "rating_lines"))
     out = new_output_dir(spark, "restartable_rating_ingest")
     return streams.restartable_rating_ingest(lines, f"{out}/ratings", f"{out}/quarantine", f"{out}/checkpoint")

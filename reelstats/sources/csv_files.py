@@ -1,11 +1,9 @@
 """Reading catalogue and rating CSV files.
 
-Files are read by Spark's CSV source with a fixed all-string schema (header
-line skipped per file, ``""`` inside quotes read as a quote), so reading is
-split across tasks by file ranges. Field values are then validated with the
-same rules as the raw line parser: integer ids, finite decimal ratings, and
-an exact field count, which the reader reports through its corrupt-record
-column. Blank lines carry no record and are skipped.
+Files are read as lines, split across tasks by file ranges, and parsed by the
+same rules as raw line tables (see :mod:`reelstats.sources.csv_lines`), so a
+file and a line table with the same lines give the same rows. A header line
+has no integer id and is rejected like any other line without one.
 """
 
 from __future__ import annotations
@@ -13,35 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.sources.csv_lines import parse_finite_double, parse_long
+from reelstats.sources.csv_lines import parse_movie_lines, parse_rating_lines, valid_movie_rows, valid_rating_rows
 
-_CORRUPT = "_corrupt_record"
 
-
-def _read_strings(spark: SparkSession, path: str | list[str], columns: list[str]) -> DataFrame:
-    schema = ", ".join(f"{c} string" for c in [*columns, _CORRUPT])
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", _CORRUPT)
-        .option("columnPruning", False)
-        .csv(path)
+def read_line_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The lines of text files in the form of a line table; lines carry no number of their own."""
+    return spark.read.text(path).select(
+        F.lit(None).cast("bigint").alias("line_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.lit(1).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"),
     )
 
 
 def read_movie_csv_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Valid catalogue records of ``movieId,title,genres`` CSV files: movie_id, title, genres."""
-    raw = _read_strings(spark, path, ["movie_id", "title", "genres"])
-    typed = raw.select(
-        parse_long(F.col("movie_id")).alias("movie_id"),
-        F.coalesce(F.col("title"), F.lit("")).alias("title"),
-        F.coalesce(F.col("genres"), F.lit("")).alias("genres"),
-        F.col(_CORRUPT),
-    )
-    return typed.where(F.col(_CORRUPT).isNull() & F.col("movie_id").isNotNull()).drop(_CORRUPT)
+    return valid_movie_rows(parse_movie_lines(read_line_files(spark, path))).drop("line_id")
 
 
 def read_rating_csv_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -50,17 +35,4 @@ def read_rating_csv_files(spark: SparkSession, path: str | list[str]) -> DataFra
     The timestamp field is read but never validated, so a bad timestamp
     does not reject its line.
     """
-    raw = _read_strings(spark, path, ["user_id", "movie_id", "rating", "ts"])
-    typed = raw.select(
-        parse_long(F.col("user_id")).alias("user_id"),
-        parse_long(F.col("movie_id")).alias("movie_id"),
-        parse_finite_double(F.col("rating")).alias("rating"),
-        F.col(_CORRUPT),
-    )
-    valid = (
-        F.col(_CORRUPT).isNull()
-        & F.col("user_id").isNotNull()
-        & F.col("movie_id").isNotNull()
-        & F.col("rating").isNotNull()
-    )
-    return typed.where(valid).drop(_CORRUPT)
+    return valid_rating_rows(parse_rating_lines(read_line_files(spark, path))).drop("line_id", "ts")

@@ -19,12 +19,12 @@ from reelstats.functions.ratings import is_finite
 
 # A comma is outside quotes when an even number of quotes precedes it; with an
 # even total that is an even number after it, with an odd total an odd one.
-_SPLIT_EVEN = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-_SPLIT_ODD = r',(?=[^"]*+"(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+_SPLIT_EVEN = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+_SPLIT_ODD = r',(?=[^"]*+"(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 # A quoted run with its content, "" being an escaped quote inside it.
-_QUOTED = r'"((?:[^"]|"")*)"'
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+_INTEGER = r"^-?[0-9]+\z"
+_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 def quote_count(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))

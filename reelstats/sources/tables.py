@@ -27,6 +27,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """A path that streams a whole table, be it one file or a folder of part files.
+
+    The file source lists a plain path as a folder; a pattern matches either.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table with its declared columns, in declared order."""
     columns = [field.strip().split(" ")[0] for field in SCHEMAS[name].split(",")]

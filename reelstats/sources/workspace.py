@@ -8,6 +8,7 @@ never overwrite one another.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -18,14 +19,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
     Uses ``spark.checkpoint.dir`` or the folder set with
-    ``SparkContext.setCheckpointDir``. Only when neither is set (a local
-    session, as in tests) does it create a local folder and register it as the
-    checkpoint folder.
+    ``SparkContext.setCheckpointDir``. When neither is set, a session in one
+    local process gets a new local folder; any other session must name one
+    that all its machines share.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         folder = tempfile.mkdtemp(prefix="reelstats-")
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")

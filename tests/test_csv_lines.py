@@ -158,3 +158,12 @@ def test_csv_file_counts_do_not_depend_on_projection(spark, scratch):
     df = read_rating_csv_files(spark, path)
     counts = {df.count(), df.select("user_id").count(), df.select("rating").count(), len(df.collect())}
     assert counts == {7}
+
+
+def test_very_long_quoted_title_and_control_characters(spark):
+    title = "x" * 50_000 + '""' * 20_000
+    lines = [(1, "f", 1, f'7,"{title}",War'), (2, "f", 2, "8\r,Foo,War"), (3, "f", 3, "9\n,Foo,War")]
+    df = spark.createDataFrame(lines, "line_id bigint, file_name string, line_no bigint, line string")
+    parsed = {r.line_id: (r.movie_id, r.title, r.reason) for r in parse_movie_lines(df).collect()}
+    assert parsed[1] == (7, title.replace('""', '"'), None)
+    assert parsed[2][2] == parsed[3][2] == "bad_movie_id"

@@ -9,9 +9,11 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelstats.operators import genre_stats, quality
+from reelstats.plans import jobs
 from reelstats.sources.csv_lines import parse_rating_lines, valid_rating_rows
 from reelstats.sources.tables import RatingTables
 from reelstats.streaming import ratings as streams
@@ -96,3 +98,13 @@ def test_restartable_ingest_writes_each_line_once(spark, small_dir, scratch):
     assert _counter(result, cols) == _counter(valid_rating_rows(parse_rating_lines(lines)), cols)
     assert result.count() == result.select("line_id").distinct().count()
     assert os.path.isdir(dirs[1])
+
+
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_jobs_stream_a_table_that_is_a_file_or_a_folder(spark, small_dir, scratch, in_parts):
+    folder = scratch if in_parts else small_dir
+    for name in ("ratings", "movies", "genre_vocab") if in_parts else ():
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(4).write.parquet(f"{folder}/{name}.parquet")
+    streamed, whole = jobs.streaming_rating_dedup_job(spark, folder), jobs.drop_invalid_ratings_job(spark, folder)
+    assert streamed.count() == whole.distinct().count() > 0
+    assert jobs.streaming_genre_stats_job(spark, folder).count() == jobs.genre_rating_stats_job(spark, folder).count() > 0
