@@ -121,7 +121,7 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     # Coordinates that no other set shares come first in order of rarity, so they shorten the prefix.
     prefix = own.select(
         "node", F.size("own").alias("typical"), F.explode(F.slice("own", F.lit(1), F.size("own") - MIN_MATCHES + 1)).alias("p")
-    ).select("node", "typical", "p.posting")
+    ).select("node", "typical", "p.posting").checkpoint()
     order = Window.partitionBy("posting").orderBy(F.desc("typical"), "node")
     hubs = prefix.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= HUBS)
     met = (
