@@ -12,22 +12,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.text import whole_text, words
-
 # Leading words that a template keeps as separate levels of the tree.
 DEPTH = 3
 # Different texts a template must occur in to be dropped.
 MIN_TEXTS = 5
 WILDCARD = "<*>"
+# White space inside a line, and words with a digit in a line that starts with a blank and has no other white space.
+BLANKS = r"[\x20\x09\x0B-\x0D]+"
+DIGIT_WORD = r"\x20[^\x200-9]*+[0-9][^\x20]*+"
 
 
-def template_path(line: Column, depth: int = DEPTH) -> Column:
-    """Word count, leading words and rest of a line's template, as one hash; null for a line without words."""
-    masked = F.transform(words(line), lambda w: F.when(w.rlike("[0-9]"), WILDCARD).otherwise(w))
-    return F.when(
-        F.size(masked) > 0,
-        F.xxhash64(F.size(masked), F.slice(masked, 1, depth), F.slice(masked, F.lit(depth + 1), F.size(masked))),
-    )
+def line_template(line: Column) -> Column:
+    """The line with single blanks between its words and a wildcard for every word that holds a digit."""
+    plain = ~(line.rlike(r"[0-9\x09\x0B-\x0D]") | line.contains("  ") | line.startswith(" ") | line.endswith(" "))
+    spaced = F.regexp_replace(F.concat(F.lit(" "), line), BLANKS, " ")
+    return F.when(plain, line).otherwise(F.trim(F.regexp_replace(spaced, DIGIT_WORD, " " + WILDCARD)))
+
+
+def template_path(template: Column, depth: int = DEPTH) -> Column:
+    """A template's way down the tree (blanks between its words, leading words, the rest) as one hash."""
+    blanks = F.length(template) - F.length(F.replace(template, F.lit(" "), F.lit("")))
+    return F.xxhash64(blanks, F.substring_index(template, " ", depth), template)
 
 
 def recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
@@ -36,10 +41,12 @@ def recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     Exact copies of a document count as one text, so they do not turn its own
     lines into boilerplate.
     """
-    lines = docs.select(
-        "doc_id", F.xxhash64("text").alias("_text"), F.posexplode_outer(F.split(whole_text(F.col("text")), "\n")).alias("line", "_line")
+    lines = docs.select("doc_id", F.xxhash64("text").alias("_text"), F.posexplode_outer(F.split("text", "\n")).alias("line", "_line"))
+    templates = lines.where(F.col("_line").rlike(r"[^\x20\x09-\x0D]")).select(
+        "doc_id", "_text", "line", line_template(F.col("_line")).alias("_template")
     )
-    paths = lines.select("doc_id", "_text", "line", template_path(F.col("_line")).alias("path")).where(F.col("path").isNotNull())
+    # Stored because it is read twice: a few numbers a line instead of another pass over all texts.
+    paths = templates.select("doc_id", "_text", "line", template_path(F.col("_template")).alias("path")).checkpoint()
     common = paths.select("path", "_text").distinct().groupBy("path").count().where(F.col("count") >= min_texts).select("path")
     return paths.join(common, "path").select("doc_id", "line")
 
@@ -51,16 +58,25 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFra
     lines; rows with a null id are left as they are. ``dropped_lines`` replaces
     a column of that name.
     """
-    listed = recurring_lines(docs, min_texts).groupBy("doc_id").agg(F.collect_set("line").alias("_lines"))
-    # A map looks each line up once, also in texts of very many lines.
-    marked = docs.drop("dropped_lines").join(
-        listed.withColumn("_drop", F.map_from_arrays("_lines", F.transform("_lines", lambda i: F.lit(True)))), "doc_id", "left"
+    found = recurring_lines(docs, min_texts).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("_lines"))
+    # One flag per line up to the last dropped one, so that each line is looked up by its place.
+    flags = F.transform(
+        "_lines",
+        lambda line, i: F.concat(
+            F.array_repeat(F.lit(True), line - F.coalesce(F.get("_lines", i - 1), F.lit(-1)) - 1), F.array(F.lit(False))
+        ),
     )
-    kept = F.filter(F.split("text", "\n"), lambda x, i: F.element_at("_drop", i).isNull())
+    listed = found.select("doc_id", F.size("_lines").cast("long").alias("_dropped"), F.flatten(flags).alias("_stays"))
     columns = [c for c in docs.columns if c != "dropped_lines"]
-    return marked.withColumns(
-        {
-            "text": F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-            "dropped_lines": F.coalesce(F.size("_lines"), F.lit(0)).cast("long"),
-        }
-    ).select(*columns, "dropped_lines")
+    kept = F.filter(F.split("text", "\n"), lambda x, i: F.coalesce(F.get("_stays", i), F.lit(True)))
+    return (
+        docs.select(*columns)
+        .join(listed, "doc_id", "left")
+        .withColumns(
+            {
+                "text": F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+                "dropped_lines": F.coalesce("_dropped", F.lit(0)),
+            }
+        )
+        .select(*columns, "dropped_lines")
+    )

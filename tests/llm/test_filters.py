@@ -114,3 +114,10 @@ def test_lines_that_differ_in_numbers_share_a_template(spark, docs, odd_docs, no
     assert line_templates.drop_recurring_lines(copies).where("dropped_lines > 0").count() == 0
     assert line_templates.drop_recurring_lines(odd_docs).count() == odd_docs.count()
     assert line_templates.drop_recurring_lines(no_docs).count() == 0
+
+
+def test_line_template_matches_a_word_by_word_version(spark):
+    lines = ["a b", " a  b ", "a\tb 1", "x1y 22\x0b3", "7", " 7x", "a\r", "é1 日本", "a" * 200_000, "1" * 200_000, "b 1 2 3 c", "b\xa01"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = {r.line: r.t for r in df.select("line", line_templates.line_template(df.line).alias("t")).collect()}
+    assert got == {x: " ".join("<*>" if re.search("[0-9]", w) else w for w in WORD.findall(x)) for x in lines}
