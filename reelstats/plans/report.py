@@ -10,12 +10,14 @@ read once for both answers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators.catalogue import movie_code_rows
 from reelstats.operators.genre_stats import top_movie_per_genre_from
 from reelstats.operators.joins import valid_ratings
+from reelstats.sources.csv_files import read_movie_csv_files, read_rating_csv_files
+
 
 def genre_movie_summary(movies: DataFrame, ratings: DataFrame, vocab: DataFrame) -> DataFrame:
     """Per catalogue row and code: genre, movie_id, title, n, s, best (positive max or null)."""
@@ -84,3 +86,16 @@ def write_rating_report(movies: DataFrame, ratings: DataFrame, vocab: DataFrame,
     report_dir = f"{out_dir}/report"
     report_from_summary(spark.read.parquet(summary_dir)).write.mode("errorifexists").parquet(report_dir)
     return spark.read.parquet(report_dir)
+
+
+def write_rating_report_from_files(
+    spark: SparkSession, movie_path: str, rating_path: str, vocab: DataFrame, out_dir: str
+) -> DataFrame:
+    """The report on a catalogue and a rating log given as CSV files.
+
+    Each path is one file or a folder of files. Invalid lines are left out and
+    repeated lines all count. The tables are written as by
+    :func:`write_rating_report`.
+    """
+    movies, ratings = read_movie_csv_files(spark, movie_path), read_rating_csv_files(spark, rating_path)
+    return write_rating_report(movies, ratings, vocab, out_dir)
