@@ -80,45 +80,60 @@ def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return values
 
 
-def anchors(hashes: TextHashes) -> np.ndarray:
-    """Places whose gram has the smallest hash within at least one string of ``LENGTH`` bytes."""
+def anchors(hashes: TextHashes) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of every string of ``LENGTH`` bytes: (places, offsets).
+
+    A string's anchor is its first gram of the smallest hash, so equal strings
+    have it at equal offsets. ``offsets`` holds the lowest and the highest
+    offset of the strings that an anchor has, as ``low * BLOCKS[0] + high``.
+    """
     if hashes.size < LENGTH:
-        return np.zeros(0, dtype=np.int64)
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     starts = np.arange(hashes.size - GRAM + 1)
     grams = hashes.of(starts, starts + GRAM)
     lowest = sliding(grams, BLOCKS[0], np.minimum)
     edge = np.zeros(BLOCKS[0] - 1, dtype=np.uint64)
-    return np.flatnonzero(sliding(np.concatenate((edge, lowest, edge)), BLOCKS[0], np.maximum) == grams)
-
-
-def block_tests(hashes: TextHashes, doc_id: int, anchor: np.ndarray, first: np.ndarray, width: int):
-    """anchor, first offset, core hash and span hash of the blocks that hold a string inside the text.
+    places = np.flatnonzero(sliding(np.concatenate((edge, lowest, edge)), BLOCKS[0], np.maximum) == grams)
+    # The anchor can only change where the smallest hash does or where the string leaves the last anchor behind.
+    begins = np.unique(np.concatenate(([0], np.flatnonzero(np.diff(lowest)) + 1, places + 1)))
+    begins = begins[begins < len(lowest)]
+    values, rank = np.unique(grams[places], return_inverse=True)
+    keys = rank * hashes.size + places
+    order = np.argsort(keys)
+    owner = places[order][np.searchsorted(keys[order], np.searchsorted(values, lowest[begins]) * hashes.size + begins)]
+    new = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
+    first, last = begins[new], np.append(begins[new][1:], len(lowest)) - 1
+    return owner[new], (owner[new] - last) * BLOCKS[0] + owner[new] - first
+
+
+def block_tests(hashes: TextHashes, doc_id: int, anchor: np.ndarray, offsets: np.ndarray, first: np.ndarray, width: int):
+    """anchor, its offsets, first offset, core hash and span hash of the blocks that hold one of the anchor's strings.
 
     A span that leaves the text gets a hash of its own, as nothing can equal it.
     """
     last = first + width - 1
-    inside = (anchor >= first) & (anchor - last + LENGTH <= hashes.size)
-    anchor, first, last = anchor[inside], first[inside], last[inside]
+    held = (first <= offsets % BLOCKS[0]) & (last >= offsets // BLOCKS[0])
+    anchor, offsets, first, last = anchor[held], offsets[held], first[held], last[held]
     place = first.astype(np.uint64) * np.uint64(_BASE)
     core = hashes.of(anchor - first, anchor - last + LENGTH) ^ place
     low, high = anchor - last, anchor - first + LENGTH
     whole = (low >= 0) & (high <= hashes.size)
     own = np.uint64(doc_id * _BASE & (1 << 64) - 1)
-    alone = (anchor.astype(np.uint64) ^ own) * np.uint64(0xD6E8FEB86659FD93)
+    alone = ((anchor * BLOCKS[0] + first).astype(np.uint64) ^ own) * np.uint64(0xD6E8FEB86659FD93)
     span = np.where(whole, hashes.of(np.maximum(low, 0), np.minimum(high, hashes.size)) ^ place, alone)
-    return anchor, first, core.view(np.int64), span.view(np.int64)
+    return anchor, offsets, first, core.view(np.int64), span.view(np.int64)
 
 
-_TESTS = "doc_id bigint, anchor bigint, first int, core bigint, span bigint"
+_TESTS = "doc_id bigint, anchor bigint, offsets int, first int, core bigint, span bigint"
 
 
 def _tests_batch(doc_ids: list, found: list) -> pa.RecordBatch:
     sizes = [len(f[0]) for f in found]
     ids = pa.array(doc_ids, pa.int64()).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
-    columns = [np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64) for i in range(4)]
+    columns = [np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64) for i in range(5)]
     return pa.RecordBatch.from_arrays(
-        [ids, pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.int64())],
-        ["doc_id", "anchor", "first", "core", "span"],
+        [ids, *[pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()))]],
+        ["doc_id", "anchor", "offsets", "first", "core", "span"],
     )
 
 
@@ -130,8 +145,8 @@ def first_tests(docs: DataFrame) -> DataFrame:
             doc_ids, found = batch["doc_id"].to_pylist(), []
             for doc_id, text in zip(doc_ids, batch["text"]):
                 hashes = TextHashes((text.as_py() or "").encode())
-                places = anchors(hashes)
-                found.append(block_tests(hashes, doc_id, places, np.zeros(len(places), np.int64), BLOCKS[0]))
+                places, offsets = anchors(hashes)
+                found.append(block_tests(hashes, doc_id, places, offsets, np.zeros(len(places), np.int64), BLOCKS[0]))
             yield _tests_batch(doc_ids, found)
 
     return docs.select("doc_id", "text").mapInArrow(run, _TESTS)
@@ -146,30 +161,39 @@ def next_tests(texts: DataFrame, open_blocks: DataFrame, parent: int, width: int
             doc_ids, found = batch["doc_id"].to_pylist(), []
             for doc_id, text, blocks in zip(doc_ids, batch["text"], batch["blocks"]):
                 fields = blocks.values
-                anchor, first = (fields.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
+                anchor, offsets, first = (fields.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(3))
                 hashes = TextHashes(text.as_py().encode())
-                found.append(
-                    block_tests(hashes, doc_id, np.repeat(anchor, len(inner)), (first[:, None] + inner).ravel(), width)
-                )
+                anchor, offsets = np.repeat(anchor, len(inner)), np.repeat(offsets, len(inner))
+                found.append(block_tests(hashes, doc_id, anchor, offsets, (first[:, None] + inner).ravel(), width))
             yield _tests_batch(doc_ids, found)
 
-    listed = open_blocks.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first")).alias("blocks"))
+    listed = open_blocks.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "offsets", "first")).alias("blocks"))
     return texts.join(listed, "doc_id").select("doc_id", "text", "blocks").mapInArrow(run, _TESTS)
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """``table`` written to the shared folder and read back."""
+    path = new_output_dir(table.sparkSession, "repeated-strings")
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def settle(tests: DataFrame) -> DataFrame:
-    """Tests whose core occurs again, with ``repeated`` (the span does too) and ``open`` (to be split).
+    """Tests with ``repeated`` (the span occurs again) or ``open`` (to be split, as only the core does).
 
     Of equal spans one is split as well if others share only their core, so
-    that those find it in the next round.
+    that those find it in the next round. Most cores occur once; their tests
+    leave before anything else about them is dealt out.
     """
-    spans = tests.groupBy("core", "span").agg(F.count("*").alias("same"), F.min(F.struct("doc_id", "anchor")).alias("one"))
-    cores = spans.groupBy("core").agg(F.sum("same").alias("sharing")).where("sharing > 1")
-    known = spans.join(cores, "core")
-    one = F.struct("doc_id", "anchor").eqNullSafe(F.col("one"))
-    return tests.join(known, ["core", "span"]).select(
-        "doc_id", "anchor", "first", (F.col("same") > 1).alias("repeated"), ((F.col("sharing") > F.col("same")) & one).alias("open")
-    )
+    cores = tests.groupBy("core").agg(F.count("*").alias("sharing")).where("sharing > 1")
+    # One number stands for the place, so that the smallest one can be found by hash aggregation.
+    place = F.xxhash64("doc_id", "anchor")
+    near = stored(tests.join(cores, "core").select("doc_id", "anchor", "offsets", "first", "span", "sharing"))
+    spans = near.groupBy("span").agg(F.count("*").alias("same"), F.min(place).alias("one"))
+    return near.join(spans, "span").select(
+        "doc_id", "anchor", "offsets", "first", (F.col("same") > 1).alias("repeated"),
+        ((F.col("sharing") > F.col("same")) & (place == F.col("one"))).alias("open"),
+    ).where("repeated or open")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -182,7 +206,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), whole_text(F.col("text")).alias("text"))
-    settled = settle(first_tests(docs)).checkpoint()
+    settled = stored(settle(first_tests(docs)))
     path = new_output_dir(spark, "repeated-texts")
     docs.join(settled.select("doc_id").distinct(), "doc_id", "left_semi").write.parquet(path)
     texts = spark.read.parquet(path)
@@ -193,7 +217,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     removed = covered(settled, BLOCKS[0])
     for parent, width in zip(BLOCKS, BLOCKS[1:]):
-        settled = settle(next_tests(texts, settled.where("open"), parent, width)).checkpoint()
+        settled = stored(settle(next_tests(texts, settled.where("open"), parent, width)))
         removed = removed.unionByName(covered(settled, width))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
