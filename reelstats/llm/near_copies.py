@@ -4,9 +4,10 @@ Every distinct set of word shingles gets a signature of ``COORDINATES``
 minimum hashes and is posted under each (coordinate, value). Two similar sets
 agree in most coordinates, so they also meet under one of the rarest postings
 of either: only that prefix is joined, and postings that everybody shares are
-skipped. Under a posting, sets are compared with its most typical members
-instead of with each other, which keeps the number of pairs in proportion to
-the documents however large a group of copies is.
+skipped. Under a posting, sets are first compared with its most typical
+members, which already joins most of a large group of copies. Then all members
+of different components are compared with each other, in blocks, so that no
+link is missed and none is looked for inside a component.
 
 Pairs that agree in enough coordinates are confirmed on the whole shingle
 sets; confirmed links form components.
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.graph import connected_components
+from reelstats.operators.joins import split_hot_key_join
+from reelstats.sources.workspace import stored
 
 # Words per shingle and the share of common shingles, in hundredths, that makes a link.
 SHINGLE_WORDS = 5
@@ -32,8 +35,10 @@ SIMILARITY = 80
 # of 0.8 fewer than 38 of 64 agree in about one pair in 20,000.
 COORDINATES = 64
 MIN_MATCHES = 38
-# Typical members of a posting that its other members are compared with.
+# Typical members of a posting that its other members are compared with first.
 HUBS = 6
+# Members of a posting that are held against as many others at a time.
+BLOCK = 2000
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -84,8 +89,12 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return _scramble(low + np.arange(COORDINATES, dtype=np.uint64)).view(np.int64)
 
 
-def shingle_sets(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, n_shingles, set_key (equal for equal sets, null for none) and signature of every row."""
+def set_key(shingles: np.ndarray) -> bytes:
+    return blake2b(shingles, digest_size=16).digest()
+
+
+def shingle_sets(docs: DataFrame, width: int = SHINGLE_WORDS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, n_shingles, set_key (equal for equal sets, null for none), signature and the ``carry`` columns of every row."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,20 +102,21 @@ def shingle_sets(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
             for text in batch["text"]:
                 found = shingle_hashes(text.as_py(), width)
                 sizes.append(len(found))
-                keys.append(blake2b(found, digest_size=16).digest() if len(found) else None)
+                keys.append(set_key(found) if len(found) else None)
                 signatures.append(signature(found) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_key", "signature"],
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.list_(pa.int64())), *[batch[c] for c in carry]],
+                ["doc_id", "n_shingles", "set_key", "signature", *carry],
             )
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        describe, "doc_id bigint, n_shingles bigint, set_key binary, signature array<bigint>"
+    carried = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in docs.select(*carry).schema)
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *carry).mapInArrow(
+        describe, "doc_id bigint, n_shingles bigint, set_key binary, signature array<bigint>" + carried
     )
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs of similar signatures: node, hub, matches.
+def meeting_points(sets: DataFrame) -> DataFrame:
+    """The rarest postings of every set, where it meets all sets of a similar signature: node, typical, posting.
 
     ``sets`` has node and signature with one row per distinct set.
     """
@@ -119,9 +129,13 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
         .where(F.size("own") >= MIN_MATCHES)
     )
     # Coordinates that no other set shares come first in order of rarity, so they shorten the prefix.
-    prefix = own.select(
+    return own.select(
         "node", F.size("own").alias("typical"), F.explode(F.slice("own", F.lit(1), F.size("own") - MIN_MATCHES + 1)).alias("p")
-    ).select("node", "typical", "p.posting").checkpoint()
+    ).select("node", "typical", "p.posting")
+
+
+def hub_pairs(sets: DataFrame, prefix: DataFrame) -> DataFrame:
+    """Pairs of similar signatures of which one is a typical member of a common posting: node, hub, matches."""
     order = Window.partitionBy("posting").orderBy(F.desc("typical"), "node")
     hubs = prefix.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= HUBS)
     met = (
@@ -138,6 +152,55 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     )
 
 
+def pairs_apart(sets: DataFrame, prefix: DataFrame, components: DataFrame, similarity: int = SIMILARITY, block: int = BLOCK) -> DataFrame:
+    """All pairs of similar signatures under a common posting whose components differ: node, hub, matches.
+
+    ``components`` has node and component; a set that it lacks is one of its
+    own. Postings whose members were all hubs, or one short of it, are done.
+    The largest component of a posting is not compared with itself. A posting's
+    members are dealt into blocks, and every two blocks form a cell of their own.
+    """
+    members = prefix.join(components, "node", "left").select("posting", "node", F.coalesce("component", "node").alias("component"))
+    mixed = (
+        members.groupBy("posting", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("posting")
+        .agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("main"))
+        .where((F.col("all") > F.col("most")) & (F.col("all") > HUBS + 1))
+    )
+    # Blocks of the other components come first, those of the largest one after them; few members make one block.
+    few = F.col("all") <= block
+    others = F.when(few, 1).otherwise(F.ceil((F.col("all") - F.col("most")) / block))
+    mains = F.when(few, 0).otherwise(F.ceil(F.col("most") / block))
+    is_main = ~few & (F.col("component") == F.col("main"))
+    salt = F.xxhash64("node")
+    dealt = (
+        split_hot_key_join(members, mixed.select("posting", "all", "most", "main"), "posting")
+        .withColumns({"_others": others, "_mains": mains, "_is_main": is_main})
+        .withColumn("own", F.when(F.col("_is_main"), F.col("_others") + F.pmod(salt, "_mains")).otherwise(F.pmod(salt, "_others")))
+        .withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_others") - 1 + F.when(F.col("_is_main"), 0).otherwise(F.col("_mains")))))
+        .select("posting", F.least("own", "_with").alias("low"), F.greatest("own", "_with").alias("high"), "own", "node", "component")
+    )
+    described = dealt.join(sets.select("node", "n_shingles", "signature"), "node")
+
+    def compare(cell: pa.Table) -> pa.Table:
+        own, low, nodes, component, size = (cell[c].to_numpy() for c in ("own", "low", "node", "component", "n_shingles"))
+        signatures = cell["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+        a = np.flatnonzero(own == low)
+        b = a if cell["low"][0] == cell["high"][0] else np.flatnonzero(own != low)
+        matches = np.zeros((len(a), len(b)), dtype=np.uint8)
+        for mine, theirs in zip(signatures[a].T.copy(), signatures[b].T.copy()):
+            matches += mine[:, None] == theirs
+        i, j = np.nonzero(matches >= MIN_MATCHES)
+        matches, a, b = matches[i, j], a[i], b[j]
+        near = 100 * np.minimum(size[a], size[b]) >= similarity * np.maximum(size[a], size[b])
+        wanted = near & (component[a] != component[b]) & ((own[a] != own[b]) | (a < b))
+        a, b = nodes[a[wanted]], nodes[b[wanted]]
+        return pa.table({"node": np.maximum(a, b), "hub": np.minimum(a, b), "matches": matches[wanted].astype(np.int32)})
+
+    return described.groupBy("posting", "low", "high").applyInArrow(compare, "node bigint, hub bigint, matches int").distinct()
+
+
 def confirmed_links(pairs: DataFrame, shingles: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The pairs whose whole sets are similar enough: a, b. ``shingles`` has node and shingles."""
     mine = shingles.select("node", F.col("shingles").alias("_mine"))
@@ -152,48 +215,78 @@ def confirmed_links(pairs: DataFrame, shingles: DataFrame, similarity: int = SIM
     )
 
 
-def near_copy_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id, kept.
+def ends(pairs: DataFrame) -> DataFrame:
+    """The sets that occur in pairs: node."""
+    return pairs.select("node").union(pairs.select("hub")).distinct()
 
-    ``component_id`` is the smallest ``doc_id`` that links lead to, and the
-    document with that id is kept. Documents without words link with nothing.
-    Rows that repeat an id and text share one verdict; rows with a null id
-    stand alone and are kept.
-    """
-    described = shingle_sets(docs, width).checkpoint()
-    sets = (
-        described.where(F.col("set_key").isNotNull() & F.col("doc_id").isNotNull())
-        .groupBy("set_key")
-        .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"))
-        .checkpoint()
-    )
-    pairs = candidate_pairs(sets.select("node", "signature")).checkpoint()
-    involved = pairs.select("node").union(pairs.select("hub")).distinct()
+
+def shingles_of(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
+    """The whole shingle sets of ``sets`` (node, doc_id, set_key): node, shingles."""
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_hashes(t.as_py(), width).view(np.int64) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
+            found = [shingle_hashes(t.as_py(), width) for t in batch["text"]]
+            # Another text may have the same id.
+            own = pa.array([set_key(f) == k.as_py() for f, k in zip(found, batch["set_key"])], pa.bool_())
+            shingles = pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["node"], shingles], ["node", "shingles"]).filter(own)
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), F.col("text").cast("string")).join(involved, "node", "left_semi")
-    shingles = texts.mapInArrow(whole, "node bigint, shingles array<bigint>").checkpoint()
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(sets.select("node", "doc_id", "set_key"), "doc_id")
+    return texts.select("node", "set_key", "text").mapInArrow(whole, "node bigint, shingles array<bigint>")
 
+
+def with_links_of(pairs: DataFrame, links: DataFrame, shingles: DataFrame, similarity: int) -> DataFrame:
+    """``links`` (a, b) and those among ``pairs`` that join what was not joined yet."""
     # Each set is first held against its best match; most other pairs then join one component already.
     best = Window.partitionBy("node").orderBy(F.desc("matches"), "hub")
-    first = confirmed_links(pairs.withColumn("_rank", F.row_number().over(best)).where("_rank = 1"), shingles, similarity).checkpoint()
-    early = connected_components(involved, first)
+    first = confirmed_links(pairs.withColumn("_rank", F.row_number().over(best)).where("_rank = 1"), shingles, similarity)
+    known = stored(links.unionByName(first), "links")
+    early = connected_components(ends(pairs).union(ends(known.toDF("node", "hub"))), known)
     apart = (
         pairs.join(early.select("node", F.col("component").alias("_a")), "node")
         .join(early.select(F.col("node").alias("hub"), F.col("component").alias("_b")), "hub")
         .where(F.col("_a") != F.col("_b"))
     )
-    links = first.unionByName(confirmed_links(apart, shingles, similarity))
-    groups = sets.join(connected_components(involved, links), "node", "left").select(
-        "set_key", F.coalesce("component", "node").alias("_component")
+    return stored(known.unionByName(confirmed_links(apart, shingles, similarity)), "links")
+
+
+def near_copy_groups(
+    docs: DataFrame, width: int = SHINGLE_WORDS, similarity: int = SIMILARITY, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id, kept and the ``carry`` columns.
+
+    ``component_id`` is the smallest ``doc_id`` that links lead to, and the
+    document with that id is kept. Documents without words link with nothing.
+    Rows that repeat an id and text share one verdict; different texts of one
+    id are judged apart. Rows with a null id stand alone and are kept.
+    """
+    described = stored(shingle_sets(docs, width, carry), "signatures")
+    sets = stored(
+        described.where(F.col("set_key").isNotNull() & F.col("doc_id").isNotNull())
+        .groupBy("set_key")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
+        .withColumn("node", F.monotonically_increasing_id()),  # fixed by being stored
+        "sets",
     )
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("_component", "doc_id"))
-    return described.join(groups, "set_key", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+    prefix = stored(meeting_points(sets), "postings")
+    links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
+    components = docs.sparkSession.createDataFrame([], "node bigint, component bigint")
+    for find in (lambda: hub_pairs(sets, prefix), lambda: pairs_apart(sets, prefix, components, similarity)):
+        pairs = stored(find(), "pairs")
+        if not pairs.isEmpty():
+            shingles = shingles_of(docs, sets.join(ends(pairs), "node", "left_semi"), width)
+            shingles = stored(shingles, "shingles")
+            links = with_links_of(pairs, links, shingles, similarity)
+            components = connected_components(ends(links.toDF("node", "hub")), links)
+    linked = sets.select("node", "doc_id", "set_key").join(components, "node")
+    firsts = linked.groupBy("component").agg(F.min(F.struct("doc_id", "set_key")).alias("_first"))
+    groups = linked.join(firsts, "component").select("set_key", "_first")
+    alone = sets.select("set_key", F.struct("doc_id", "set_key").alias("_alone"))
+    verdicts = alone.join(groups, "set_key", "left").select("set_key", F.coalesce("_first", "_alone").alias("_first"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("_first.doc_id", "doc_id"))
+    first = F.col("doc_id").isNull() | F.col("_first").isNull() | (F.struct("doc_id", "set_key") == F.col("_first"))
+    return described.join(verdicts, "set_key", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), first.alias("kept"), *carry
     )
 
 

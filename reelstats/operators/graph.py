@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.joins import split_hot_key_join
+from reelstats.sources.workspace import stored
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -19,8 +20,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     over several tasks. Edges are stored once and labels every round, which
     cuts the lineage; only a count per round reaches the driver.
     """
-    links = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("component")).distinct().checkpoint()
+    links = stored(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    labels = stored(nodes.select("node", F.col("node").alias("component")).distinct(), "labels")
     while True:
         offers = split_hot_key_join(links, labels.withColumnRenamed("node", "a"), "a").select(
             F.col("b").alias("node"), "component"
@@ -28,11 +29,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         lowest = labels.select("node", "component", F.col("component").alias("_old")).unionByName(
             offers.withColumn("_old", F.lit(None).cast(labels.schema["node"].dataType))
         )
-        spread = lowest.groupBy("node").agg(F.min("component").alias("component"), F.max("_old").alias("_old")).checkpoint()
+        spread = lowest.groupBy("node").agg(F.min("component").alias("component"), F.max("_old").alias("_old"))
+        spread = stored(spread, "labels")
         parents = spread.select(F.col("node").alias("component"), F.col("component").alias("_root"))
-        jumped = split_hot_key_join(spread, parents, "component", "left").select(
+        jumped = stored(split_hot_key_join(spread, parents, "component", "left").select(
             "node", F.least("component", F.coalesce("_root", "component")).alias("component"), "_old"
-        ).checkpoint()
+        ), "labels")
         if jumped.where(F.col("component") != F.col("_old")).isEmpty():
             return jumped.select("node", "component")
         labels = jumped.select("node", "component")

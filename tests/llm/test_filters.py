@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
-from reelstats.llm import line_templates
+from reelstats.llm import line_templates, near_copies
 from reelstats.llm.exact_copies import copy_groups, drop_copies
 from reelstats.llm.near_copies import drop_near_copies, near_copy_groups
 from reelstats.llm.quality_ratio import keep_good_documents, quality_verdicts
@@ -88,6 +89,34 @@ def test_near_copies_match_all_pairs(docs, rows, odd_docs, no_docs):
     assert near_copy_groups(no_docs).count() == 0
 
 
+def test_two_similar_sets_below_many_typical_ones_are_compared(spark):
+    """Every posting of the last two sets is shared with sets that are as typical, come first and resemble neither."""
+    rng = random.Random(5)
+    mixed = [[c % 2 if rng.random() < 0.1 else rng.randint(0, 1) for c in range(64)] for _ in range(60)]
+    others = [m for m in mixed if m.count(0) < 34]
+    alike = [[0] * 64, [0] * 60 + [1] * 4]
+    rows = [(i, 100, [2 * c + bit for c, bit in enumerate(bits)]) for i, bits in enumerate([*others, *alike])]
+    sets = spark.createDataFrame(rows, "node bigint, n_shingles bigint, signature array<bigint>")
+    prefix = near_copies.meeting_points(sets).checkpoint()
+    last = (len(rows) - 1, len(rows) - 2, 60)
+    assert last not in {tuple(r) for r in near_copies.hub_pairs(sets, prefix).collect()}
+    apart = spark.createDataFrame([], "node bigint, component bigint")
+    agreeing = {(a, b, sum(x == y for x, y in zip(rows[a][2], rows[b][2]))) for a in range(len(rows)) for b in range(a)}
+    expected = {p for p in agreeing if p[2] >= near_copies.MIN_MATCHES}
+    for block in (2000, 7):
+        assert {tuple(r) for r in near_copies.pairs_apart(sets, prefix, apart, block=block).collect()} == expected
+    joined = spark.createDataFrame([(i, 0) for i in range(len(rows) - 1)], "node bigint, component bigint")
+    one_left = {p for p in expected if p[0] == len(rows) - 1}
+    for block in (2000, 7):
+        assert {tuple(r) for r in near_copies.pairs_apart(sets, prefix, joined, block=block).collect()} == one_left
+
+
+def test_near_copies_without_typical_members(docs, monkeypatch):
+    expected = {tuple(r) for r in near_copy_groups(docs, width=4).collect()}
+    monkeypatch.setattr(near_copies, "HUBS", 0)
+    assert {tuple(r) for r in near_copy_groups(docs, width=4).collect()} == expected
+
+
 def test_repeated_passages_match_every_window(docs, rows, no_docs):
     data = {i: (t or "").encode() for i, t, *_ in rows}
     counts = Counter(t[s : s + LENGTH] for t in data.values() for s in range(len(t) - LENGTH + 1))
