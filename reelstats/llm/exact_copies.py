@@ -82,5 +82,15 @@ def copy_groups(docs: DataFrame, carry: tuple[str, ...] = (), bits: int = KEY_BI
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents whose text a document with a larger id repeats."""
-    dropped = copy_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_dropped")), "left_anti")
+    digest = F.sha2(whole_text(F.col("text")), 256)
+    judged = copy_groups(docs.select("doc_id", "text", digest.alias("_digest")), carry=("_digest",))
+    return without_rows(docs, digest, judged.where(~F.col("kept")))
+
+
+def without_rows(docs: DataFrame, digest: Column, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose id and text are those of ``dropped`` (doc_id, _digest).
+
+    An id alone does not tell rows apart: it may be null or stand for several texts.
+    """
+    rows = dropped.select(F.col("doc_id").alias("_dropped"), F.col("_digest").alias("_dropped_digest")).distinct()
+    return docs.join(rows, docs["doc_id"].eqNullSafe(F.col("_dropped")) & (digest == F.col("_dropped_digest")), "left_anti")

@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.llm.exact_copies import without_rows
+from reelstats.llm.text import whole_text
 from reelstats.operators.graph import connected_components
 from reelstats.operators.joins import split_hot_key_join
 from reelstats.sources.workspace import stored
@@ -292,5 +294,6 @@ def near_copy_groups(
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document, that of the smallest id, of each group of near copies."""
-    dropped = near_copy_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    digest = F.sha2(whole_text(F.col("text")), 256)
+    judged = near_copy_groups(docs.select("doc_id", "text", digest.alias("_digest")), carry=("_digest",))
+    return without_rows(docs, digest, judged.where(~F.col("kept")))

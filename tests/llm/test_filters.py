@@ -70,6 +70,17 @@ def test_exact_copies(spark, docs, rows, odd_docs, no_docs):
     assert drop_copies(no_docs).count() == 0
 
 
+def test_dropping_copies_tells_rows_of_one_id_apart(spark):
+    text, other = sentence(31, 150), sentence(32, 150)
+    near = text + " more"
+    rows = [(None, text), (None, "loose"), (1, text), (1, other), (9, text), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {tuple(r) for r in drop_copies(df).collect()} == {(None, "loose"), (1, other), (9, text), (None, None)}
+    rows = [(None, "loose"), (None, None), (1, text), (5, near), (5, other)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {tuple(r) for r in drop_near_copies(df).collect()} == {*rows} - {(5, near)}
+
+
 def test_near_copies_match_all_pairs(docs, rows, odd_docs, no_docs):
     lower = {i: i + 32 for i in range(65, 91)}
     sets = {}
