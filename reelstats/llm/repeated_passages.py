@@ -106,7 +106,7 @@ def anchors(hashes: TextHashes) -> tuple[np.ndarray, np.ndarray]:
     return owner[new], (owner[new] - last) * BLOCKS[0] + owner[new] - first
 
 
-def block_tests(hashes: TextHashes, doc_id: int, anchor: np.ndarray, offsets: np.ndarray, first: np.ndarray, width: int):
+def block_tests(hashes: TextHashes, row_id: int, anchor: np.ndarray, offsets: np.ndarray, first: np.ndarray, width: int):
     """anchor, its offsets, first offset, core hash and span hash of the blocks that hold one of the anchor's strings.
 
     A span that leaves the text gets a hash of its own, as nothing can equal it.
@@ -118,22 +118,22 @@ def block_tests(hashes: TextHashes, doc_id: int, anchor: np.ndarray, offsets: np
     core = hashes.of(anchor - first, anchor - last + LENGTH) ^ place
     low, high = anchor - last, anchor - first + LENGTH
     whole = (low >= 0) & (high <= hashes.size)
-    own = np.uint64(doc_id * _BASE & (1 << 64) - 1)
+    own = np.uint64(row_id * _BASE & (1 << 64) - 1)
     alone = ((anchor * BLOCKS[0] + first).astype(np.uint64) ^ own) * np.uint64(0xD6E8FEB86659FD93)
     span = np.where(whole, hashes.of(np.maximum(low, 0), np.minimum(high, hashes.size)) ^ place, alone)
     return anchor, offsets, first, core.view(np.int64), span.view(np.int64)
 
 
-_TESTS = "doc_id bigint, anchor bigint, offsets int, first int, core bigint, span bigint"
+_TESTS = "row_id bigint, anchor bigint, offsets int, first int, core bigint, span bigint"
 
 
-def _tests_batch(doc_ids: list, found: list) -> pa.RecordBatch:
+def _tests_batch(row_ids: list, found: list) -> pa.RecordBatch:
     sizes = [len(f[0]) for f in found]
-    ids = pa.array(doc_ids, pa.int64()).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+    ids = pa.array(row_ids, pa.int64()).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
     columns = [np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64) for i in range(5)]
     return pa.RecordBatch.from_arrays(
         [ids, *[pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()))]],
-        ["doc_id", "anchor", "offsets", "first", "core", "span"],
+        ["row_id", "anchor", "offsets", "first", "core", "span"],
     )
 
 
@@ -142,14 +142,14 @@ def first_tests(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids, found = batch["doc_id"].to_pylist(), []
-            for doc_id, text in zip(doc_ids, batch["text"]):
+            row_ids, found = batch["row_id"].to_pylist(), []
+            for row_id, text in zip(row_ids, batch["text"]):
                 hashes = TextHashes((text.as_py() or "").encode())
                 places, offsets = anchors(hashes)
-                found.append(block_tests(hashes, doc_id, places, offsets, np.zeros(len(places), np.int64), BLOCKS[0]))
-            yield _tests_batch(doc_ids, found)
+                found.append(block_tests(hashes, row_id, places, offsets, np.zeros(len(places), np.int64), BLOCKS[0]))
+            yield _tests_batch(row_ids, found)
 
-    return docs.select("doc_id", "text").mapInArrow(run, _TESTS)
+    return docs.select("row_id", "text").mapInArrow(run, _TESTS)
 
 
 def next_tests(texts: DataFrame, open_blocks: DataFrame, parent: int, width: int) -> DataFrame:
@@ -158,17 +158,17 @@ def next_tests(texts: DataFrame, open_blocks: DataFrame, parent: int, width: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inner = np.arange(0, parent, width)
         for batch in batches:
-            doc_ids, found = batch["doc_id"].to_pylist(), []
-            for doc_id, text, blocks in zip(doc_ids, batch["text"], batch["blocks"]):
+            row_ids, found = batch["row_id"].to_pylist(), []
+            for row_id, text, blocks in zip(row_ids, batch["text"], batch["blocks"]):
                 fields = blocks.values
                 anchor, offsets, first = (fields.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(3))
                 hashes = TextHashes(text.as_py().encode())
                 anchor, offsets = np.repeat(anchor, len(inner)), np.repeat(offsets, len(inner))
-                found.append(block_tests(hashes, doc_id, anchor, offsets, (first[:, None] + inner).ravel(), width))
-            yield _tests_batch(doc_ids, found)
+                found.append(block_tests(hashes, row_id, anchor, offsets, (first[:, None] + inner).ravel(), width))
+            yield _tests_batch(row_ids, found)
 
-    listed = open_blocks.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "offsets", "first")).alias("blocks"))
-    return texts.join(listed, "doc_id").select("doc_id", "text", "blocks").mapInArrow(run, _TESTS)
+    listed = open_blocks.groupBy("row_id").agg(F.collect_list(F.struct("anchor", "offsets", "first")).alias("blocks"))
+    return texts.join(listed, "row_id").select("row_id", "text", "blocks").mapInArrow(run, _TESTS)
 
 
 def stored(table: DataFrame) -> DataFrame:
@@ -187,11 +187,11 @@ def settle(tests: DataFrame) -> DataFrame:
     """
     cores = tests.groupBy("core").agg(F.count("*").alias("sharing")).where("sharing > 1")
     # One number stands for the place, so that the smallest one can be found by hash aggregation.
-    place = F.xxhash64("doc_id", "anchor")
-    near = stored(tests.join(cores, "core").select("doc_id", "anchor", "offsets", "first", "span", "sharing"))
+    place = F.xxhash64("row_id", "anchor")
+    near = stored(tests.join(cores, "core").select("row_id", "anchor", "offsets", "first", "span", "sharing"))
     spans = near.groupBy("span").agg(F.count("*").alias("same"), F.min(place).alias("one"))
     return near.join(spans, "span").select(
-        "doc_id", "anchor", "offsets", "first", (F.col("same") > 1).alias("repeated"),
+        "row_id", "anchor", "offsets", "first", (F.col("same") > 1).alias("repeated"),
         ((F.col("sharing") > F.col("same")) & (place == F.col("one"))).alias("open"),
     ).where("repeated or open")
 
@@ -201,19 +201,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     ``n_spans`` counts the maximal removed runs and ``kept_sha256`` is the
     digest of the remaining UTF-8 bytes. Repeats are judged on the input, not
-    on what is left. A null text reads as the empty one. ``doc_id`` tells the
-    documents apart: it must be unique and not null.
+    on what is left. A null text reads as the empty one. Rows may share an id or
+    lack one: each is a document of its own.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("bigint"), whole_text(F.col("text")).alias("text"))
+    # Stored, so that a row keeps its number in all rounds.
+    docs = stored(docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("bigint"), whole_text(F.col("text")).alias("text")))
     settled = stored(settle(first_tests(docs)))
     path = new_output_dir(spark, "repeated-texts")
-    docs.join(settled.select("doc_id").distinct(), "doc_id", "left_semi").write.parquet(path)
+    docs.drop("doc_id").join(settled.select("row_id").distinct(), "row_id", "left_semi").write.parquet(path)
     texts = spark.read.parquet(path)
 
     def covered(tests: DataFrame, width: int) -> DataFrame:
         begin = F.col("anchor") - F.col("first") - (width - 1)
-        return tests.where("repeated").select("doc_id", begin.alias("begin"), (begin + width - 1 + LENGTH).alias("end"))
+        return tests.where("repeated").select("row_id", begin.alias("begin"), (begin + width - 1 + LENGTH).alias("end"))
 
     removed = covered(settled, BLOCKS[0])
     for parent, width in zip(BLOCKS, BLOCKS[1:]):
@@ -238,16 +239,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 rows.append((len(data) - left, cuts, kept.hexdigest()))
             columns = list(zip(*rows)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.string())],
-                ["doc_id", "_removed", "_spans", "_sha256"],
+                [batch["row_id"], pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.string())],
+                ["row_id", "_removed", "_spans", "_sha256"],
             )
 
-    listed = removed.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
-    changed = texts.join(listed, "doc_id").select("doc_id", "text", "spans").mapInArrow(
-        cut, "doc_id bigint, _removed bigint, _spans bigint, _sha256 string"
+    listed = removed.groupBy("row_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    changed = texts.join(listed, "row_id").select("row_id", "text", "spans").mapInArrow(
+        cut, "row_id bigint, _removed bigint, _spans bigint, _sha256 string"
     )
-    whole = docs.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), F.sha2("text", 256).alias("_whole"))
-    return whole.join(changed, "doc_id", "left").select(
+    whole = docs.select("row_id", "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), F.sha2("text", 256).alias("_whole"))
+    return whole.join(changed, "row_id", "left").select(
         "doc_id",
         "n_bytes",
         F.coalesce("_removed", F.lit(0)).alias("n_removed"),

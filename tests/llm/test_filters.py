@@ -144,6 +144,15 @@ def test_repeated_passages_match_every_window(docs, rows, no_docs):
     assert repeated_passages(no_docs).count() == 0
 
 
+def test_repeated_passages_of_rows_that_share_or_lack_an_id(spark):
+    text, alone = sentence(41, 130), sentence(42, 130)
+    rows = [(7, text), (7, text), (7, alone), (None, text), (None, None)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    size = len(text)
+    expected = [(7, size, size, 1)] * 2 + [(7, len(alone), 0, 0), (None, size, size, 1), (None, 0, 0, 0)]
+    assert sorted((tuple(r)[:4] for r in found), key=str) == sorted(expected, key=str)
+
+
 def test_lines_that_differ_in_numbers_share_a_template(spark, docs, odd_docs, no_docs):
     texts = [f"{sentence(i, 12)}\nPage {i} of 9 printed\n" for i in range(6)] + [None, "Page x of 9 printed"]
     df = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
