@@ -1,10 +1,11 @@
-"""Removal of boilerplate lines by a tree of line templates.
+"""Removal of boilerplate lines by line templates.
 
-A line goes down a tree of fixed depth: first by its number of words, then by
-its leading words; below that its template is the line with every word that
-holds a digit replaced by a wildcard. Lines that differ only in such fields
-(dates, counters, addresses) share a template, and templates that recur in
-many different documents are dropped from all of them.
+The template of a line is the line with a wildcard for every run of digits.
+Lines that differ only in numbers (dates, counters, addresses) share one, and
+templates that recur in many different documents are dropped from all of them.
+
+A template without a letter, as of a row of numbers, is never dropped for its
+digits: nothing in it is text that could recur.
 """
 
 from __future__ import annotations
@@ -12,27 +13,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Leading words that a template keeps as separate levels of the tree.
-DEPTH = 3
+from reelstats.sources.workspace import stored
+
 # Different texts a template must occur in to be dropped.
 MIN_TEXTS = 5
 WILDCARD = "<*>"
-# White space inside a line, and words with a digit in a line that starts with a blank and has no other white space.
+# White space inside a line.
 BLANKS = r"[\x20\x09\x0B-\x0D]+"
-DIGIT_WORD = r"\x20[^\x200-9]*+[0-9][^\x20]*+"
 
 
 def line_template(line: Column) -> Column:
-    """The line with single blanks between its words and a wildcard for every word that holds a digit."""
+    """The line with single blanks between its words and a wildcard for every run of digits."""
     plain = ~(line.rlike(r"[0-9\x09\x0B-\x0D]") | line.contains("  ") | line.startswith(" ") | line.endswith(" "))
-    spaced = F.regexp_replace(F.concat(F.lit(" "), line), BLANKS, " ")
-    return F.when(plain, line).otherwise(F.trim(F.regexp_replace(spaced, DIGIT_WORD, " " + WILDCARD)))
+    return F.when(plain, line).otherwise(F.trim(F.regexp_replace(F.regexp_replace(line, BLANKS, " "), "[0-9]++", WILDCARD)))
 
 
-def template_path(template: Column, depth: int = DEPTH) -> Column:
-    """A template's way down the tree (blanks between its words, leading words, the rest) as one hash."""
-    blanks = F.length(template) - F.length(F.replace(template, F.lit(" "), F.lit("")))
-    return F.xxhash64(blanks, F.substring_index(template, " ", depth), template)
+def in_many_texts(lines: DataFrame, key: str, min_texts: int) -> DataFrame:
+    """The values of ``key`` found in at least ``min_texts`` different texts."""
+    return lines.select(key, "_text").distinct().groupBy(key).count().where(F.col("count") >= min_texts).select(key)
 
 
 def recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
@@ -42,13 +40,12 @@ def recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     lines into boilerplate.
     """
     lines = docs.select("doc_id", F.xxhash64("text").alias("_text"), F.posexplode_outer(F.split("text", "\n")).alias("line", "_line"))
-    templates = lines.where(F.col("_line").rlike(r"[^\x20\x09-\x0D]")).select(
-        "doc_id", "_text", "line", line_template(F.col("_line")).alias("_template")
-    )
+    # A letter, or neither digits nor blanks only.
+    constant = F.col("_line").rlike(r"\p{L}") | (F.col("_line").rlike(r"[^\x20\x09-\x0D]") & ~F.col("_line").rlike("[0-9]"))
+    templates = lines.where(constant).select("doc_id", "_text", "line", line_template(F.col("_line")).alias("_template"))
     # Stored because it is read twice: a few numbers a line instead of another pass over all texts.
-    paths = templates.select("doc_id", "_text", "line", template_path(F.col("_template")).alias("path")).checkpoint()
-    common = paths.select("path", "_text").distinct().groupBy("path").count().where(F.col("count") >= min_texts).select("path")
-    return paths.join(common, "path").select("doc_id", "line")
+    paths = stored(templates.select("doc_id", "_text", "line", F.xxhash64("_template").alias("path")), "lines")
+    return paths.join(in_many_texts(paths, "path", min_texts), "path").select("doc_id", "line")
 
 
 def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:

@@ -169,4 +169,14 @@ def test_line_template_matches_a_word_by_word_version(spark):
     lines = ["a b", " a  b ", "a\tb 1", "x1y 22\x0b3", "7", " 7x", "a\r", "é1 日本", "a" * 200_000, "1" * 200_000, "b 1 2 3 c", "b\xa01"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = {r.line: r.t for r in df.select("line", line_templates.line_template(df.line).alias("t")).collect()}
-    assert got == {x: " ".join("<*>" if re.search("[0-9]", w) else w for w in WORD.findall(x)) for x in lines}
+    assert got == {x: " ".join(re.sub("[0-9]+", "<*>", w) for w in WORD.findall(x)) for x in lines}
+
+
+def dropped_lines(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return [r.dropped_lines for r in line_templates.drop_recurring_lines(df).orderBy("doc_id").collect()]
+
+
+def test_lines_with_numbers_but_other_text_stay(spark):
+    rows = [f"{i},{i * 7},x{sentence(i, 1)}{i}\n{i} {i + 1} {i + 2}\n{i},{i}.5\n昨日は{'雨雪風雲霧晴'[i]}で{i}度でした。" for i in range(6)]
+    assert dropped_lines(spark, rows) == [0] * 6
