@@ -180,3 +180,10 @@ def dropped_lines(spark, texts):
 def test_lines_with_numbers_but_other_text_stay(spark):
     rows = [f"{i},{i * 7},x{sentence(i, 1)}{i}\n{i} {i + 1} {i + 2}\n{i},{i}.5\n昨日は{'雨雪風雲霧晴'[i]}で{i}度でした。" for i in range(6)]
     assert dropped_lines(spark, rows) == [0] * 6
+
+
+def test_fields_without_digits_are_generalised(spark):
+    names, days = ["Anna", "Ben", "Cleo", "Dev", "Eve", "Finn"], ["Monday", "Friday"]
+    posts = [f"{sentence(i, 12)}\nPosted by {n} on {days[i % 2]}" for i, n in enumerate(names)]
+    prose = [f"It was {sentence(50 + i, 3)}" for i in range(8)]  # begins alike, but is not one template
+    assert dropped_lines(spark, posts + prose) == [1] * 6 + [0] * 8
