@@ -18,6 +18,7 @@ from reelstats.llm.packing import pack_documents
 from reelstats.llm.personal_data import CHECKED, personal_spans, span_list
 from reelstats.llm.piece_encoding import encode_pieces
 from reelstats.llm.quality_ratio import quality_verdicts
+from reelstats.llm.ranked_search import ranked_search
 from reelstats.llm.repeated_passages import repeated_passages
 from reelstats.llm.text import whole_text
 from reelstats.llm.token_store import read_token_store, write_token_store
@@ -99,3 +100,9 @@ def line_templates(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "dropped_lines", F.octet_length(whole_text(F.col("text"))).cast("bigint").alias("kept_bytes"),
         F.sha2(whole_text(F.col("text")), 256).alias("kept_sha256"),
     )
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each text of the benchmark table best."""
+    items = spark.read.parquet(table_path(folder, "benchmark"))
+    return ranked_search(documents(spark, folder), items)
