@@ -3,30 +3,27 @@
 Every distinct set of word shingles gets a signature of ``COORDINATES``
 minimum hashes and is posted under each (coordinate, value). Two similar sets
 agree in most coordinates, so they also meet under one of the rarest postings
-of either: only that prefix is joined, and postings that everybody shares are
-skipped. Under a posting, sets are first compared with its most typical
-members, which already joins most of a large group of copies. Then all members
-of different components are compared with each other, in blocks, so that no
-link is missed and none is looked for inside a component.
-
-Pairs that agree in enough coordinates are confirmed on the whole shingle
-sets; confirmed links form components.
+of either: only that prefix is joined, and postings that no other set has are
+skipped. Sets that meet are compared inside tasks, first by the coordinates
+they agree in, then by their whole shingle sets (see
+:mod:`reelstats.llm.linking`); what leaves a task are links that join groups,
+never all pairs of a family. Confirmed links form components.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm.exact_copies import without_rows
+from reelstats.llm.linking import Comparison, similar_groups
 from reelstats.llm.text import whole_text
-from reelstats.operators.graph import connected_components
 from reelstats.operators.joins import split_hot_key_join
 from reelstats.sources.workspace import stored
 
@@ -34,13 +31,9 @@ from reelstats.sources.workspace import stored
 SHINGLE_WORDS = 5
 SIMILARITY = 80
 # Length of a signature and the agreeing coordinates a pair needs. At a similarity
-# of 0.8 fewer than 38 of 64 agree in about one pair in 20,000.
+# of 0.8 fewer than 35 of 64 agree in about one pair in a million.
 COORDINATES = 64
-MIN_MATCHES = 38
-# Typical members of a posting that its other members are compared with first.
-HUBS = 6
-# Members of a posting that are held against as many others at a time.
-BLOCK = 2000
+MIN_MATCHES = 35
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -96,31 +89,33 @@ def set_key(shingles: np.ndarray) -> bytes:
 
 
 def shingle_sets(docs: DataFrame, width: int = SHINGLE_WORDS, carry: tuple[str, ...] = ()) -> DataFrame:
-    """doc_id, n_shingles, set_key (equal for equal sets, null for none), signature and the ``carry`` columns of every row."""
+    """doc_id, n_shingles, set_key (equal for equal sets, null for none), signature, sketch (a byte of each coordinate) and the ``carry`` columns of every row."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, signatures = [], [], []
+            sizes, keys, signatures, sketches = [], [], [], []
             for text in batch["text"]:
                 found = shingle_hashes(text.as_py(), width)
                 sizes.append(len(found))
                 keys.append(set_key(found) if len(found) else None)
                 signatures.append(signature(found) if len(found) else None)
+                sketches.append(signatures[-1].view(np.uint8)[::8].copy().view(np.int64) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.list_(pa.int64())), *[batch[c] for c in carry]],
-                ["doc_id", "n_shingles", "set_key", "signature", *carry],
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), *[pa.array(x, pa.list_(pa.int64())) for x in (signatures, sketches)], *[batch[c] for c in carry]],
+                ["doc_id", "n_shingles", "set_key", "signature", "sketch", *carry],
             )
 
     carried = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in docs.select(*carry).schema)
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *carry).mapInArrow(
-        describe, "doc_id bigint, n_shingles bigint, set_key binary, signature array<bigint>" + carried
+        describe, "doc_id bigint, n_shingles bigint, set_key binary, signature array<bigint>, sketch array<bigint>" + carried
     )
 
 
 def meeting_points(sets: DataFrame) -> DataFrame:
-    """The rarest postings of every set, where it meets all sets of a similar signature: node, typical, posting.
+    """The rarest postings of every set, where it meets all sets of a similar signature: group, node, hub.
 
-    ``sets`` has node and signature with one row per distinct set.
+    ``sets`` has node and signature with one row per distinct set. The hub is
+    the member of the posting that shares most of its own postings.
     """
     postings = sets.select("node", F.explode_outer("signature").alias("posting"))
     shared = postings.groupBy("posting").agg(F.count("*").alias("members")).where("members > 1")
@@ -131,99 +126,34 @@ def meeting_points(sets: DataFrame) -> DataFrame:
         .where(F.size("own") >= MIN_MATCHES)
     )
     # Coordinates that no other set shares come first in order of rarity, so they shorten the prefix.
-    return own.select(
-        "node", F.size("own").alias("typical"), F.explode(F.slice("own", F.lit(1), F.size("own") - MIN_MATCHES + 1)).alias("p")
-    ).select("node", "typical", "p.posting")
-
-
-def hub_pairs(sets: DataFrame, prefix: DataFrame) -> DataFrame:
-    """Pairs of similar signatures of which one is a typical member of a common posting: node, hub, matches."""
-    order = Window.partitionBy("posting").orderBy(F.desc("typical"), "node")
-    hubs = prefix.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= HUBS)
-    met = (
-        prefix.join(hubs.select("posting", F.col("node").alias("hub")), "posting")
-        .where(F.col("node") != F.col("hub"))
-        .select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub"))
-        .distinct()
-    )
-    mine = sets.select("node", F.col("signature").alias("_mine"))
-    theirs = sets.select(F.col("node").alias("hub"), F.col("signature").alias("_theirs"))
-    matches = F.size(F.filter(F.zip_with("_mine", "_theirs", lambda a, b: a == b), lambda same: same))
-    return (
-        met.join(mine, "node").join(theirs, "hub").select("node", "hub", matches.alias("matches")).where(F.col("matches") >= MIN_MATCHES)
+    prefix = stored(
+        own.select(
+            "node", F.size("own").alias("typical"), F.explode(F.slice("own", F.lit(1), F.size("own") - MIN_MATCHES + 1)).alias("p")
+        ).select("node", "typical", F.col("p.posting").alias("group")),
+        "postings",
     )
+    hubs = prefix.groupBy("group").agg(F.max_by("node", F.struct("typical", "node")).alias("hub"), F.count("*").alias("_n")).where("_n > 1")
+    return split_hot_key_join(prefix.select("group", "node"), hubs.select("group", "hub"), "group")
 
 
-def pairs_apart(sets: DataFrame, prefix: DataFrame, components: DataFrame, similarity: int = SIMILARITY, block: int = BLOCK) -> DataFrame:
-    """All pairs of similar signatures under a common posting whose components differ: node, hub, matches.
+def similar_signatures(similarity: int) -> Comparison:
+    """Compares sizes and single bytes of the signatures: a byte agrees wherever its coordinate does."""
 
-    ``components`` has node and component; a set that it lacks is one of its
-    own. Postings whose members were all hubs, or one short of it, are done.
-    The largest component of a posting is not compared with itself. A posting's
-    members are dealt into blocks, and every two blocks form a cell of their own.
-    """
-    members = prefix.join(components, "node", "left").select("posting", "node", F.coalesce("component", "node").alias("component"))
-    mixed = (
-        members.groupBy("posting", "component")
-        .agg(F.count("*").alias("n"))
-        .groupBy("posting")
-        .agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("main"))
-        .where((F.col("all") > F.col("most")) & (F.col("all") > HUBS + 1))
-    )
-    # Blocks of the other components come first, those of the largest one after them; few members make one block.
-    few = F.col("all") <= block
-    others = F.when(few, 1).otherwise(F.ceil((F.col("all") - F.col("most")) / block))
-    mains = F.when(few, 0).otherwise(F.ceil(F.col("most") / block))
-    is_main = ~few & (F.col("component") == F.col("main"))
-    salt = F.xxhash64("node")
-    dealt = (
-        split_hot_key_join(members, mixed.select("posting", "all", "most", "main"), "posting")
-        .withColumns({"_others": others, "_mains": mains, "_is_main": is_main})
-        .withColumn("own", F.when(F.col("_is_main"), F.col("_others") + F.pmod(salt, "_mains")).otherwise(F.pmod(salt, "_others")))
-        .withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_others") - 1 + F.when(F.col("_is_main"), 0).otherwise(F.col("_mains")))))
-        .select("posting", F.least("own", "_with").alias("low"), F.greatest("own", "_with").alias("high"), "own", "node", "component")
-    )
-    described = dealt.join(sets.select("node", "n_shingles", "signature"), "node")
-
-    def compare(cell: pa.Table) -> pa.Table:
-        own, low, nodes, component, size = (cell[c].to_numpy() for c in ("own", "low", "node", "component", "n_shingles"))
-        signatures = cell["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
-        a = np.flatnonzero(own == low)
-        b = a if cell["low"][0] == cell["high"][0] else np.flatnonzero(own != low)
-        matches = np.zeros((len(a), len(b)), dtype=np.uint8)
-        for mine, theirs in zip(signatures[a].T.copy(), signatures[b].T.copy()):
-            matches += mine[:, None] == theirs
-        i, j = np.nonzero(matches >= MIN_MATCHES)
-        matches, a, b = matches[i, j], a[i], b[j]
-        near = 100 * np.minimum(size[a], size[b]) >= similarity * np.maximum(size[a], size[b])
-        wanted = near & (component[a] != component[b]) & ((own[a] != own[b]) | (a < b))
-        a, b = nodes[a[wanted]], nodes[b[wanted]]
-        return pa.table({"node": np.maximum(a, b), "hub": np.minimum(a, b), "matches": matches[wanted].astype(np.int32)})
-
-    return described.groupBy("posting", "low", "high").applyInArrow(compare, "node bigint, hub bigint, matches int").distinct()
-
-
-def confirmed_links(pairs: DataFrame, shingles: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """The pairs whose whole sets are similar enough: a, b. ``shingles`` has node and shingles."""
-    mine = shingles.select("node", F.col("shingles").alias("_mine"))
-    theirs = shingles.select(F.col("node").alias("hub"), F.col("shingles").alias("_theirs"))
-    common = F.size(F.array_intersect("_mine", "_theirs"))
-    return (
-        pairs.join(mine, "node")
-        .join(theirs, "hub")
-        .select("node", "hub", common.alias("common"), (F.size("_mine") + F.size("_theirs") - common).alias("all"))
-        .where(100 * F.col("common") >= similarity * F.col("all"))
-        .select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    )
+    def prepare(values: np.ndarray, starts: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+        rows = values.reshape(len(starts) - 1, -1)
+        sizes, marks = rows[:, 0], np.ascontiguousarray(rows[:, 1:]).view(np.uint8)
+
+        def similar(i: int, others: np.ndarray) -> np.ndarray:
+            small, large = np.minimum(sizes[i], sizes[others]), np.maximum(sizes[i], sizes[others])
+            return (100 * small >= similarity * large) & ((marks[others] == marks[i]).sum(axis=1) >= MIN_MATCHES)
 
+        return similar
 
-def ends(pairs: DataFrame) -> DataFrame:
-    """The sets that occur in pairs: node."""
-    return pairs.select("node").union(pairs.select("hub")).distinct()
+    return prepare
 
 
 def shingles_of(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
-    """The whole shingle sets of ``sets`` (node, doc_id, set_key): node, shingles."""
+    """The whole shingle sets of ``sets`` (node, doc_id, set_key): node, size, values."""
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,25 +161,11 @@ def shingles_of(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
             # Another text may have the same id.
             own = pa.array([set_key(f) == k.as_py() for f, k in zip(found, batch["set_key"])], pa.bool_())
             shingles = pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch["node"], shingles], ["node", "shingles"]).filter(own)
+            sizes = pa.array(map(len, found), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["node"], sizes, shingles], ["node", "size", "values"]).filter(own)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(sets.select("node", "doc_id", "set_key"), "doc_id")
-    return texts.select("node", "set_key", "text").mapInArrow(whole, "node bigint, shingles array<bigint>")
-
-
-def with_links_of(pairs: DataFrame, links: DataFrame, shingles: DataFrame, similarity: int) -> DataFrame:
-    """``links`` (a, b) and those among ``pairs`` that join what was not joined yet."""
-    # Each set is first held against its best match; most other pairs then join one component already.
-    best = Window.partitionBy("node").orderBy(F.desc("matches"), "hub")
-    first = confirmed_links(pairs.withColumn("_rank", F.row_number().over(best)).where("_rank = 1"), shingles, similarity)
-    known = stored(links.unionByName(first), "links")
-    early = connected_components(ends(pairs).union(ends(known.toDF("node", "hub"))), known)
-    apart = (
-        pairs.join(early.select("node", F.col("component").alias("_a")), "node")
-        .join(early.select(F.col("node").alias("hub"), F.col("component").alias("_b")), "hub")
-        .where(F.col("_a") != F.col("_b"))
-    )
-    return stored(known.unionByName(confirmed_links(apart, shingles, similarity)), "links")
+    return texts.distinct().select("node", "set_key", "text").mapInArrow(whole, "node bigint, size bigint, values array<bigint>")
 
 
 def near_copy_groups(
@@ -263,23 +179,28 @@ def near_copy_groups(
     id are judged apart. Rows with a null id stand alone and are kept.
     """
     described = stored(shingle_sets(docs, width, carry), "signatures")
-    sets = stored(
+    sets = stored(distinct_sets(described, "signature", "sketch").withColumn("node", F.monotonically_increasing_id()), "sets")  # fixed by being stored
+    members = stored(meeting_points(sets), "members")
+    sketches = sets.select("node", F.lit(1 + COORDINATES // 8).alias("size"), F.concat(F.array("n_shingles"), "sketch").alias("values"))
+
+    def whole(nodes: DataFrame) -> DataFrame:
+        return shingles_of(docs, sets.join(nodes, "node", "left_semi"), width)
+
+    components = similar_groups(members, sketches, similar_signatures(similarity), whole, similarity)
+    return document_groups(described, sets, components, carry)
+
+
+def distinct_sets(described: DataFrame, *columns: str) -> DataFrame:
+    """One row per distinct shingle set of the documents with an id: set_key, doc_id (the smallest), n_shingles and ``columns``."""
+    return (
         described.where(F.col("set_key").isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
-        .withColumn("node", F.monotonically_increasing_id()),  # fixed by being stored
-        "sets",
+        .agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", *columns)])
     )
-    prefix = stored(meeting_points(sets), "postings")
-    links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
-    components = docs.sparkSession.createDataFrame([], "node bigint, component bigint")
-    for find in (lambda: hub_pairs(sets, prefix), lambda: pairs_apart(sets, prefix, components, similarity)):
-        pairs = stored(find(), "pairs")
-        if not pairs.isEmpty():
-            shingles = shingles_of(docs, sets.join(ends(pairs), "node", "left_semi"), width)
-            shingles = stored(shingles, "shingles")
-            links = with_links_of(pairs, links, shingles, similarity)
-            components = connected_components(ends(links.toDF("node", "hub")), links)
+
+
+def document_groups(described: DataFrame, sets: DataFrame, components: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The verdict on every document from the components (node, component) of the distinct sets: see :func:`near_copy_groups`."""
     linked = sets.select("node", "doc_id", "set_key").join(components, "node")
     firsts = linked.groupBy("component").agg(F.min(F.struct("doc_id", "set_key")).alias("_first"))
     groups = linked.join(firsts, "component").select("set_key", "_first")

@@ -20,6 +20,7 @@ from reelstats.llm.piece_encoding import encode_pieces
 from reelstats.llm.quality_ratio import quality_verdicts
 from reelstats.llm.ranked_search import ranked_search
 from reelstats.llm.repeated_passages import repeated_passages
+from reelstats.llm.set_join import similar_set_groups
 from reelstats.llm.text import whole_text
 from reelstats.llm.token_store import read_token_store, write_token_store
 from reelstats.sources.tables import table_path
@@ -106,3 +107,8 @@ def best_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each text of the benchmark table best."""
     items = spark.read.parquet(table_path(folder, "benchmark"))
     return ranked_search(documents(spark, folder), items)
+
+
+def similar_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that every document is linked to by a similarity of 0.85 or more, found exactly."""
+    return similar_set_groups(documents(spark, folder))
