@@ -127,9 +127,8 @@ def _blocks(sets: str | Column, values: str | Column) -> Column:
     return F.greatest(F.ceil(sets / BLOCK_SETS), F.ceil(values / BLOCK_VALUES), F.lit(1)).cast("bigint")
 
 
-def _around_hubs(stars: DataFrame, features: DataFrame) -> DataFrame:
+def _around_hubs(stars: DataFrame, sizes: DataFrame) -> DataFrame:
     """Cells of the sets that share a hub, each with the hub itself."""
-    sizes = features.select("node", "size")
     totals = stars.join(sizes, "node").groupBy("hub").agg(_blocks(F.count("*"), F.sum("size")).alias("_blocks"))
     dealt = split_hot_key_join(stars, totals, "hub").select(
         F.col("hub").alias("group"), F.pmod(F.xxhash64("node"), "_blocks").alias("low"), "node"
@@ -138,7 +137,7 @@ def _around_hubs(stars: DataFrame, features: DataFrame) -> DataFrame:
     return dealt.unionByName(hubs).withColumns({"high": F.col("low"), "component": F.col("node")})
 
 
-def _apart(members: DataFrame, features: DataFrame, components: DataFrame, compared: Column) -> DataFrame:
+def _apart(members: DataFrame, sizes: DataFrame, components: DataFrame, compared: Column) -> DataFrame:
     """Cells that bring together all members of a group that lie in different components.
 
     The largest component of a group is not held against itself. Groups that
@@ -146,7 +145,7 @@ def _apart(members: DataFrame, features: DataFrame, components: DataFrame, compa
     have been looked through already.
     """
     known = (
-        members.join(features.select("node", "size"), "node")
+        members.join(sizes, "node")
         .join(components, "node", "left")
         .select("group", "node", "size", F.coalesce("component", "node").alias("component"))
     )
@@ -171,17 +170,19 @@ def _apart(members: DataFrame, features: DataFrame, components: DataFrame, compa
     )
 
 
-def connect(members: DataFrame, stars: DataFrame, features: DataFrame, compare: Comparison, compared: Column) -> DataFrame:
+def connect(
+    members: DataFrame, stars: DataFrame, sizes: DataFrame, described: Callable[[DataFrame], DataFrame], compare: Comparison, compared: Column
+) -> DataFrame:
     """Components of similar sets that share a group: node, component (its smallest node). Sets alone may be missing.
 
     ``members``: group, node; ``stars``: hub, node, every set with one other set
-    of each of its groups; ``features``: node, size, values with ``size`` values;
-    ``compared``: see :func:`_apart`. All three tables must be stored.
+    of each of its groups; ``sizes``: node, size, the number of values that
+    ``described`` adds to the node's rows as ``values``; ``compared``: see
+    :func:`_apart`. The tables must be stored.
     """
-    values = features.select("node", "values")
-    links = stored(_links(_around_hubs(stars, features).join(values, "node"), compare), "links")
+    links = stored(_links(described(_around_hubs(stars, sizes)), compare), "links")
     components = _components(links)
-    more = stored(_links(_apart(members, features, components, compared).join(values, "node"), compare), "links")
+    more = stored(_links(described(_apart(members, sizes, components, compared)), compare), "links")
     return components if more.isEmpty() else _components(links.unionByName(more))
 
 
@@ -190,22 +191,23 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def similar_groups(
-    members: DataFrame, sketches: DataFrame, compare_sketches: Comparison, whole: Callable[[DataFrame], DataFrame], similarity: int
+    members: DataFrame, sketches: DataFrame, compare_sketches: Comparison, sizes: DataFrame, whole: Callable[[DataFrame], DataFrame], similarity: int
 ) -> DataFrame:
     """Components of sets that links of at least ``similarity`` hundredths join: node, component.
 
     ``members`` (group, node, hub) has the sets that share a group, with one of
-    them as the hub; ``sketches`` (node, size, values) a short description of
-    every set, which must not tell similar sets apart; ``whole`` returns the
-    sets of given nodes as node, size, values.
+    them as the hub; ``sketches`` (node, values) a short description of every
+    set, which must not tell similar sets apart. ``whole`` adds to rows with a
+    ``node`` that set as ``values``, and ``sizes`` (node, size) tells its size.
     """
     stars = stored(members.where("node <> hub").select("hub", "node").distinct(), "stars")
-    near = connect(members.select("group", "node"), stars, sketches, compare_sketches, compared=F.col("n") <= 2)
+    near = connect(
+        members.select("group", "node"), stars, sketches.select("node", F.size("values").alias("size")),
+        lambda cells: cells.join(sketches, "node"), compare_sketches, compared=F.col("n") <= 2,
+    )
     near = stored(near, "candidates")
-    sets = stored(whole(near.select("node")), "sets")
-    one_block = _blocks("n", "v") == 1
     return connect(
         near.select(F.col("component").alias("group"), "node"),
         near.where("node <> component").select(F.col("component").alias("hub"), "node"),
-        sets, whole_sets(similarity), compared=one_block,
+        sizes, whole, whole_sets(similarity), compared=_blocks("n", "v") == 1,
     )

@@ -152,8 +152,12 @@ def similar_signatures(similarity: int) -> Comparison:
     return prepare
 
 
-def shingles_of(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
-    """The whole shingle sets of ``sets`` (node, doc_id, set_key): node, size, values."""
+def with_shingles(docs: DataFrame, sets: DataFrame, rows: DataFrame, width: int) -> DataFrame:
+    """``rows`` with the whole shingle set of their ``node`` as ``values``, made from the text again.
+
+    ``sets`` (node, doc_id, set_key) names a document that has the set.
+    """
+    kept = rows.columns
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,11 +165,14 @@ def shingles_of(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
             # Another text may have the same id.
             own = pa.array([set_key(f) == k.as_py() for f, k in zip(found, batch["set_key"])], pa.bool_())
             shingles = pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))
-            sizes = pa.array(map(len, found), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["node"], sizes, shingles], ["node", "size", "values"]).filter(own)
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in kept], shingles], [*kept, "values"]).filter(own)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(sets.select("node", "doc_id", "set_key"), "doc_id")
-    return texts.distinct().select("node", "set_key", "text").mapInArrow(whole, "node bigint, size bigint, values array<bigint>")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    named = rows.join(sets.select("node", "doc_id", "set_key"), "node")
+    # A document may be repeated.
+    found = texts.join(named, "doc_id").distinct().select(*kept, "set_key", "text")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    return found.mapInArrow(whole, schema + ", values array<bigint>")
 
 
 def near_copy_groups(
@@ -181,13 +188,15 @@ def near_copy_groups(
     described = stored(shingle_sets(docs, width, carry), "signatures")
     sets = stored(distinct_sets(described, "signature", "sketch").withColumn("node", F.monotonically_increasing_id()), "sets")  # fixed by being stored
     members = stored(meeting_points(sets), "members")
-    sketches = sets.select("node", F.lit(1 + COORDINATES // 8).alias("size"), F.concat(F.array("n_shingles"), "sketch").alias("values"))
+    components = components_of(docs, sets, members, similar_signatures(similarity), width, similarity)
+    return document_groups(described, sets, components, carry)
 
-    def whole(nodes: DataFrame) -> DataFrame:
-        return shingles_of(docs, sets.join(nodes, "node", "left_semi"), width)
 
-    components = similar_groups(members, sketches, similar_signatures(similarity), whole, similarity)
-    return document_groups(described, sets, components, carry)
+def components_of(docs: DataFrame, sets: DataFrame, members: DataFrame, compare_sketches: Comparison, width: int, similarity: int) -> DataFrame:
+    """Components of ``sets`` (node, doc_id, set_key, n_shingles, sketch) that meet in ``members`` (group, node, hub): node, component."""
+    sketches = sets.select("node", F.concat(F.array("n_shingles"), "sketch").alias("values"))
+    sizes = sets.select("node", F.col("n_shingles").alias("size"))
+    return similar_groups(members, sketches, compare_sketches, sizes, lambda rows: with_shingles(docs, sets, rows, width), similarity)
 
 
 def distinct_sets(described: DataFrame, *columns: str) -> DataFrame:

@@ -8,9 +8,9 @@ Without the part that holds it, the other two are equal. So a set is posted
 under the content of every two parts of every group, and similar sets are sure
 to meet (the PartEnum scheme of Arasu, Ganti and Kaushik).
 
-Two parts without any shingle say nothing and are not posted. One group more
-than needed makes up for that; the few sets to which it happens in two groups or
-more meet under a posting of their band.
+Two parts without any shingle say nothing and are not posted. Some groups more
+than needed make up for that; the few sets to which it happens in more groups
+than these meet under a posting of their band.
 
 Sets that meet are compared inside tasks, see :mod:`reelstats.llm.linking`.
 """
@@ -25,16 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.llm.linking import Comparison, similar_groups
-from reelstats.llm.near_copies import distinct_sets, document_groups, set_key, shingle_hashes, shingles_of
+from reelstats.llm.linking import Comparison
+from reelstats.llm.near_copies import components_of, distinct_sets, document_groups, set_key, shingle_hashes
 from reelstats.sources.workspace import stored
 
 SHINGLE_WORDS = 4
 SIMILARITY = 85
 # Sizes in a band grow by this factor. Wider bands need more groups, narrower ones
 # put more sets next to a band whose postings they need too.
-BAND_GROWTH = 1.5
-SPARE_GROUPS = 1
+BAND_GROWTH = 1.25
 # Bits of a sketch, each the parity of the shingles that fall on it.
 SKETCH_BITS = 1024
 
@@ -51,6 +50,11 @@ def most_differing(sizes: int | np.ndarray, similarity: int) -> int | np.ndarray
     return sizes * (100 - similarity) // (100 + similarity)
 
 
+def spare_groups(differing: int) -> int:
+    """Groups beyond those that the pigeonhole principle needs. Up to one in a hundred has two parts without shingles."""
+    return 2 + differing // 64
+
+
 @lru_cache
 def band_starts(growth: float = BAND_GROWTH) -> np.ndarray:
     """The smallest size of every band; the last is beyond any text."""
@@ -72,7 +76,8 @@ def postings(shingles: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
         differing = int(most_differing(2 * (starts[b + 1] - 1), similarity))
         if not differing:  # only equal sets are similar
             continue
-        groups = differing // 2 + 1 + SPARE_GROUPS
+        spare = spare_groups(differing)
+        groups = differing // 2 + 1 + spare
         part = (spread % np.uint64(3 * groups)).astype(np.int64)
         count = np.bincount(part, minlength=3 * groups).reshape(groups, 3)
         # Sums of 32-bit halves are exact as floating-point numbers.
@@ -86,7 +91,7 @@ def postings(shingles: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
             key = _mixed(content[:, a] * _FACTORS[a] + content[:, c] * _FACTORS[c]) + place * _FACTORS[left_out]
             found.append(_mixed(key[said]))
             empty_pairs |= ~said
-        if empty_pairs.sum() > SPARE_GROUPS:
+        if empty_pairs.sum() > spare:
             found.append(np.array([b], dtype=np.uint64))
     return np.concatenate(found).view(np.int64) if found else np.zeros(0, dtype=np.int64)
 
@@ -177,10 +182,5 @@ def similar_set_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarity:
         .select("group", "node", F.min("node").over(meeting).alias("hub"), F.max("node").over(meeting).alias("_last"))
         .where("hub < _last").select("group", "node", "hub").distinct()
     )
-    sketches = sets.select("node", F.lit(1 + SKETCH_BITS // 64).alias("size"), F.concat(F.array("n_shingles"), "sketch").alias("values"))
-
-    def whole(nodes: DataFrame) -> DataFrame:
-        return shingles_of(docs, sets.join(nodes, "node", "left_semi"), width)
-
-    components = similar_groups(stored(members, "members"), sketches, similar_sketches(similarity), whole, similarity)
+    components = components_of(docs, sets, stored(members, "members"), similar_sketches(similarity), width, similarity)
     return document_groups(described.drop("node"), sets, components).drop("kept")

@@ -76,7 +76,7 @@ def test_families_in_blocks_of_any_size(spark, families, monkeypatch, block):
 
 def test_similar_sets_share_a_posting():
     rng = np.random.default_rng(4)
-    for size in [*range(1, 60), 100, 333, 1000, 5000]:
+    for size in [*range(1, 60), 100, 333, 1000, 5000, 20_000]:
         for _ in range(20):
             base = rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
             gone = rng.integers(0, size // 6 + 1)
