@@ -2,7 +2,7 @@
 
 Each job parses its line table once (the parse is persisted so the valid and
 the rejected outputs share it), writes its tables to new folders and returns
-them read back. Merges are maxima over an explicit order, so running a merge
+them read back. Merges are maxima over a fixed order, so running a merge
 again with the same drop gives the same table.
 """
 
@@ -14,7 +14,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.ratings import recency_key
 from reelstats.operators.joins import valid_ratings
 from reelstats.sources.csv_lines import (
     parse_movie_lines,
@@ -60,15 +59,22 @@ def merge_rating_rows(ratings: DataFrame, drop_rows: DataFrame) -> DataFrame:
     """One current rating per (user_id, movie_id) over the stored log and a drop.
 
     The current row has the greatest ts (null oldest); on equal ts a drop row
-    beats a stored row, then the higher rating wins. The maximum is a partial
-    aggregate, so a pair's versions never gather in one place.
+    beats a stored row, then the higher rating wins. Both tables are dealt by
+    (user, movie) once, which serves two hash aggregates: the best score per
+    ts, then the score at the greatest ts.
     """
     stored = valid_ratings(ratings).select("user_id", "movie_id", "rating", "ts", F.lit(False).alias("_drop"))
     drop = drop_rows.select("user_id", "movie_id", "rating", "ts", F.lit(True).alias("_drop"))
-    both = stored.unionByName(drop)
-    key = recency_key(F.col("ts"), F.col("rating"), F.col("_drop"))
-    latest = both.groupBy("user_id", "movie_id").agg(F.max(F.struct(key.alias("k"), "rating", "ts")).alias("_l"))
-    return latest.select("user_id", "movie_id", "_l.rating", "_l.ts")
+    per_ts = (
+        stored.unionByName(drop)
+        .repartition("user_id", "movie_id")
+        .groupBy("user_id", "movie_id", "ts")
+        .agg(F.coalesce(F.max(F.when(F.col("_drop"), F.col("rating"))), F.max("rating")).alias("_r"))
+    )
+    undated = F.max(F.when(F.col("ts").isNull(), F.col("_r")))
+    return per_ts.groupBy("user_id", "movie_id").agg(
+        F.coalesce(F.max_by("_r", "ts"), undated).alias("rating"), F.max("ts").alias("ts")
+    )
 
 
 def merge_rating_drop(ratings: DataFrame, lines: DataFrame, table_dir: str) -> DataFrame:

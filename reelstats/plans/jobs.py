@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.operators import catalogue, genre_stats, joins, models, movies, quality, similarity, sketches, tags, users
+from reelstats.operators import catalogue, films, genre_stats, joins, models, monthly, movies, quality, similarity, sketches, tags, users
 from reelstats.plans import ingest
+from reelstats.plans.refresh import refresh_genre_ranking
 from reelstats.plans.report import write_rating_report
 from reelstats.sources.csv_lines import parse_movie_lines, parse_rating_lines, valid_movie_rows, valid_rating_rows
 from reelstats.sources.sinks import write_results
 from reelstats.sources.tables import RatingTables, stream_path
-from reelstats.sources.workspace import new_output_dir, shared_dir
+from reelstats.sources.versions import VersionedTables
+from reelstats.sources.workspace import new_output_dir, shared_dir, stored
 from reelstats.streaming import ratings as streams
 
 # Default movie for the single-movie question, and default title for the
@@ -81,6 +83,12 @@ def movie_links_check_job(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.movie_links_check(t.movies, t.links)
 
 
+def combine_duplicate_films_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the film of every catalogue id and count its ratings over all of the film's ids."""
+    t = _t(spark, folder)
+    return films.combine_duplicate_films(t.movies, t.links, t.ratings, new_output_dir(spark, "films"))
+
+
 # --- ratings and joins ---------------------------------------------------------
 
 def drop_invalid_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,12 +211,21 @@ def orphan_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
     return movies.orphan_ratings(t.ratings, t.movies)
 
 
+def monthly_movie_chart_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return monthly.monthly_movie_chart(stored(monthly.monthly_rating_counts(t.movies, t.ratings), "monthly_counts"))
+
+
 # --- users -----------------------------------------------------------------------
 
 def user_rating_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     return users.user_rating_stats(_t(spark, folder).ratings)
 
 
+def rater_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly.rater_retention(_t(spark, folder).ratings)
+
+
 def user_genre_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return users.user_genre_profile(t.movies, t.ratings, t.vocab)
@@ -364,6 +381,13 @@ def upsert_movie_catalogue_job(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.upsert_movie_catalogue(t.movies, t.movie_lines, new_output_dir(spark, "merged_movies"))
 
 
+def refresh_genre_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply both drops to the stored tables and show how each genre's ranking moved."""
+    t = _t(spark, folder)
+    tables = VersionedTables(spark, new_output_dir(spark, "rating_tables"))
+    return refresh_genre_ranking(tables, "first", t.movies, t.ratings, t.movie_lines, t.rating_lines, t.vocab)
+
+
 def export_genre_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write genre statistics as a CSV folder and return them read back."""
     return write_results(genre_rating_stats_job(spark, folder), new_output_dir(spark, "genre_stats_csv"), "csv")
