@@ -324,6 +324,12 @@ def als_top_n_recommendations_job(spark: SparkSession, folder: str) -> DataFrame
     return models.als_top_n_recommendations(t.movies, t.ratings)
 
 
+def cross_validate_rating_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every known rating with the prediction of a model that has not seen it."""
+    t = _t(spark, folder)
+    return models.cross_validate_rating_model(t.movies, t.ratings, new_output_dir(spark, "cross_validation"))
+
+
 def user_genre_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return models.user_genre_clusters(t.movies, t.ratings, t.vocab)
