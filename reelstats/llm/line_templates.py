@@ -10,8 +10,8 @@ word is fixed; all other places are variable fields, such as names. Lines of
 a leaf with the same fixed words recur together if those words are most of the
 line, which tells boilerplate from prose that only begins alike.
 
-A template without a letter, as of a row of numbers, is never dropped for its
-digits: nothing in it is text that could recur.
+A line without a letter is never dropped: a row of numbers, a brace or a rule
+has no text that could recur, and documents need it where it stands.
 """
 
 from __future__ import annotations
@@ -76,15 +76,13 @@ def shapes(templates: DataFrame) -> DataFrame:
 
 
 def recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
-    """Lines of templates found in at least ``min_texts`` different texts: doc_id, line (its number from 0).
+    """Lines of templates found in at least ``min_texts`` different texts: doc_id, _text (hash of the whole text), line (its number from 0).
 
     Exact copies of a document count as one text, so they do not turn its own
     lines into boilerplate.
     """
     lines = docs.select("doc_id", F.xxhash64("text").alias("_text"), F.posexplode_outer(F.split("text", "\n")).alias("line", "_line"))
-    # A letter, or neither digits nor blanks only.
-    constant = F.col("_line").rlike(r"\p{L}") | (F.col("_line").rlike(r"[^\x20\x09-\x0D]") & ~F.col("_line").rlike("[0-9]"))
-    templates = lines.where(constant).select("doc_id", "_text", "line", line_template(F.col("_line")).alias("_template"))
+    templates = lines.where(F.col("_line").rlike(r"\p{L}")).select("doc_id", "_text", "line", line_template(F.col("_line")).alias("_template"))
     keyed = templates.withColumns({"path": F.xxhash64("_template"), "leaf": template_leaf(F.col("_template"))})
     # Stored because it is read several times: a few numbers a line instead of another pass over all texts.
     paths = stored(keyed.select("doc_id", "_text", "line", "path", "leaf"), "lines")
@@ -94,8 +92,8 @@ def recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     varied = stored(keyed.join(unsettled, "path", "left_semi").select("leaf", "path", "_template").distinct(), "templates")
     shaped = stored(others.join(shapes(varied), "path").select("doc_id", "_text", "line", "shape"), "lines")
     return (
-        paths.join(common, "path").select("doc_id", "line")
-        .unionByName(shaped.join(in_many_texts(shaped, "shape", min_texts), "shape").select("doc_id", "line"))
+        paths.join(common, "path").select("doc_id", "_text", "line")
+        .unionByName(shaped.join(in_many_texts(shaped, "shape", min_texts), "shape").select("doc_id", "_text", "line"))
     )
 
 
@@ -103,10 +101,10 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFra
     """``docs`` with those lines taken out of ``text``, and ``dropped_lines``, their number.
 
     A null text stays null. Rows that repeat an id and text lose the same
-    lines; rows with a null id are left as they are. ``dropped_lines`` replaces
+    lines, and different texts of one id are told apart; rows with a null id are left as they are. ``dropped_lines`` replaces
     a column of that name.
     """
-    found = recurring_lines(docs, min_texts).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("_lines"))
+    found = recurring_lines(docs, min_texts).groupBy("doc_id", "_text").agg(F.sort_array(F.collect_set("line")).alias("_lines"))
     # One flag per line up to the last dropped one, so that each line is looked up by its place.
     flags = F.transform(
         "_lines",
@@ -114,12 +112,12 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFra
             F.array_repeat(F.lit(True), line - F.coalesce(F.get("_lines", i - 1), F.lit(-1)) - 1), F.array(F.lit(False))
         ),
     )
-    listed = found.select("doc_id", F.size("_lines").cast("long").alias("_dropped"), F.flatten(flags).alias("_stays"))
+    listed = found.select(F.col("doc_id").alias("_id"), "_text", F.size("_lines").cast("long").alias("_dropped"), F.flatten(flags).alias("_stays"))
     columns = [c for c in docs.columns if c != "dropped_lines"]
     kept = F.filter(F.split("text", "\n"), lambda x, i: F.coalesce(F.get("_stays", i), F.lit(True)))
     return (
         docs.select(*columns)
-        .join(listed, "doc_id", "left")
+        .join(listed, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_text")), "left")
         .withColumns(
             {
                 "text": F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),

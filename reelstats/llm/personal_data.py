@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,9 +45,37 @@ CONTEXT_CHARS = 16
 # Rounds of expectation-maximisation.
 ROUNDS = 30
 
+# Spans of a text that are gone through at a time. Adding to an array copies it, so long ones grow by blocks.
+BLOCK = 256
+
 SPAN = "struct<kind:string,start:int,end:int,value:string,before:string,after:string>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` looks at it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _blocks(values: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` elements."""
+    numbers = F.sequence(F.lit(0), F.floor(F.size(values) / BLOCK).cast("int"))
+    return F.transform(numbers, lambda i: F.slice(values, i * BLOCK + 1, F.lit(BLOCK)))
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sum up to and with every number of an array."""
+    def sums(some: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("sums"))
+        add = lambda done, x: F.struct((done.at + x).alias("at"), F.concat(done.sums, F.array(done.at + x)).alias("sums"))
+        return F.aggregate(some, start, add, lambda done: done.sums)
+
+    def joined(blocks: Column) -> Column:
+        before = sums(F.transform(blocks, lambda b: F.coalesce(F.try_element_at(b, F.lit(-1)), F.lit(0))))
+        return _with(before, lambda at: F.flatten(F.transform(blocks, lambda b, i: F.transform(b, lambda x: x + F.coalesce(F.get(at, i - 1), F.lit(0))))))
+
+    return _with(numbers, lambda all_: _with(F.transform(_blocks(all_), sums), joined))
+
+
 def candidates(text: Column, kind: str) -> Column:
     """All matches of a kind's pattern, leftmost first and without overlap, with their places.
 
@@ -56,23 +85,21 @@ def candidates(text: Column, kind: str) -> Column:
     pattern = PATTERNS[kind]
     between = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    zipped = F.arrays_zip(
+    pieces = F.arrays_zip(
         F.slice(between, F.lit(1), F.size(found)).alias("gap"), found.alias("hit"), F.slice(between, F.lit(2), F.size(found)).alias("rest")
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-
-    def add(done: Column, x: Column) -> Column:
-        begin = done.at + F.length(x["0"])
-        end = begin + F.length(x["1"])
-        span = F.struct(
-            F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), x["1"].alias("value"),
-            F.substring(x["0"], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"), F.substring(x["2"], 1, 1).alias("after"),
-        )
-        return F.struct(end.alias("at"), F.concat(done.spans, F.array(span).cast(f"array<{SPAN}>")).alias("spans"))
 
-    unnamed = F.transform(zipped, lambda x: F.struct(x["gap"].alias("0"), x["hit"].alias("1"), x["rest"].alias("2")))
-    spans = F.aggregate(unnamed, start, add, lambda done: done.spans)
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+    def placed(pieces: Column) -> Column:
+        ends = running_sums(F.transform(pieces, lambda x: F.length(x["gap"]) + F.length(x["hit"])))
+        return F.zip_with(
+            pieces, ends,
+            lambda x, end: F.struct(
+                F.lit(kind).alias("kind"), (end - F.length(x["hit"])).alias("start"), end.alias("end"), x["hit"].alias("value"),
+                F.substring(x["gap"], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"), F.substring(x["rest"], 1, 1).alias("after"),
+            ),
+        ).cast(f"array<{SPAN}>")
+
+    return F.when(text.rlike(pattern), _with(pieces, placed)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def passes_check(span: Column) -> Column:
@@ -201,17 +228,26 @@ def redact(docs: DataFrame) -> DataFrame:
     """
     named = docs.withColumnRenamed("personal", "_personal")
     spans = F.sort_array(F.transform("personal", lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    parts = F.array().cast("array<string>").alias("parts")
 
     def add(done: Column, s: Column) -> Column:
-        part = F.concat(F.col("text").substr(done.at + 1, s.start - done.at), F.lit("<"), F.upper(s.kind), F.lit(">"))
+        part = F.concat(done.piece.substr(done.at - done.base + 1, s.start - done.at), F.lit("<"), F.upper(s.kind), F.lit(">"))
         return F.struct(
             F.greatest(done.at, s.end).alias("at"),
             F.when(s.start >= done.at, F.concat(done.parts, F.array(part))).otherwise(done.parts).alias("parts"),
+            done.base.alias("base"), done.piece.alias("piece"),
         )
 
+    def add_block(done: Column, block: Column) -> Column:
+        # Only the piece of the text before the block's last span is searched for its places.
+        last = F.coalesce(F.try_element_at(block, F.lit(-1)).start, done.at)
+        begin = F.struct(done.at.alias("at"), parts, done.at.alias("base"), F.col("text").substr(done.at + 1, F.greatest(last - done.at, F.lit(0))).alias("piece"))
+        replaced = F.aggregate(block, begin, add, lambda d: F.struct(d.at.alias("at"), F.array_join(d.parts, "").alias("text")))
+        return _with(replaced, lambda r: F.struct(r.at.alias("at"), F.concat(done.parts, F.array(r.text)).alias("parts")))
+
     text = F.aggregate(
-        "_ordered", begin, add, lambda d: F.concat(F.array_join(d.parts, ""), F.col("text").substr(d.at + 1, F.length("text")))
+        _with(F.col("_ordered"), _blocks), F.struct(F.lit(0).alias("at"), parts), add_block,
+        lambda d: F.concat(F.array_join(d.parts, ""), F.col("text").substr(d.at + 1, F.length("text"))),
     )
     found = personal_spans(named).withColumn("_ordered", spans)
     clean = found.withColumn("text", F.when(F.size("_ordered") > 0, text).otherwise(F.col("text")))

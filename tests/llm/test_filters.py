@@ -158,3 +158,11 @@ def test_fields_without_digits_are_generalised(spark):
     posts = [f"{sentence(i, 12)}\nPosted by {n} on {days[i % 2]}" for i, n in enumerate(names)]
     prose = [f"It was {sentence(50 + i, 3)}" for i in range(8)]  # begins alike, but is not one template
     assert dropped_lines(spark, posts + prose) == [1] * 6 + [0] * 8
+
+
+def test_code_markup_and_other_texts_of_an_id_keep_their_lines(spark):
+    code = [f"```\n{sentence(i, 5)} {{\n}}\n---\n```" for i in range(8)]
+    assert dropped_lines(spark, code) == [0] * 8
+    rows = [(i, f"{sentence(60 + i, 9)}\nAll rights reserved") for i in range(6)] + [(0, f"{sentence(80, 9)}\n{sentence(81, 9)}")]
+    out = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted((r.doc_id, r.text) for r in out.collect()) == sorted((i, t.replace("\nAll rights reserved", "")) for i, t in rows)

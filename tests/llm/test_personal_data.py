@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from reelstats.llm.personal_data import labeler_model, personal_spans, redact
 
 # Plain forms of the checked kinds.
@@ -52,3 +54,15 @@ def test_reliable_labelers_outvote_an_unreliable_one():
     counts = {"card/1/1/1/2/3/s/s": 500, "card/0/-/0/2/3/w/w": 500, "card/1/-/1/2/3/s/s": 300, "card/0/1/0/2/3/w/s": 20}
     chance = labeler_model(counts)
     assert chance["card/1/-/1/2/3/s/s"] > 0.9 and chance["card/0/1/0/2/3/w/s"] < 0.5
+
+
+def test_very_many_numbers_in_one_text(spark):
+    """Made-up numbers: the work must grow with the text, not with the square of its matches."""
+    numbers = [str(10 + i % 90_000) for i in range(60_000)]
+    text = "; ".join([*numbers, "me@example.com", *numbers[:999], "you@example.org", "end"])
+    df = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    spans = [s for s in personal_spans(df).first().personal if s.kind == "email"]
+    assert [text[s.start : s.end] for s in spans] == ["me@example.com", "you@example.org"]
+    assert redact(df).first().text == text.replace("me@example.com", "<EMAIL>").replace("you@example.org", "<EMAIL>")
+    many = "; ".join(f"a{i}@example.com" for i in range(3_000))
+    assert redact(df.limit(1).withColumn("text", F.lit(many))).first().text == "; ".join(["<EMAIL>"] * 3_000)
