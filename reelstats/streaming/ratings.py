@@ -27,6 +27,8 @@ from reelstats.operators.joins import valid_ratings
 from reelstats.sources.csv_lines import parse_rating_lines, rejected_lines, valid_rating_rows
 from reelstats.sources.tables import SCHEMAS
 
+# Timestamps hold microseconds in 64 bits; a day's window must end within them.
+LAST_SECOND = 2**63 // 1_000_000 - 86_400
 RATING_KEY = ("user_id", "movie_id", "rating", "ts")
 
 
@@ -121,8 +123,12 @@ def streaming_genre_stats(
 def windowed_genre_counts(
     stream: DataFrame, movies: DataFrame, vocab: DataFrame, table_dir: str, checkpoint_dir: str
 ) -> DataFrame:
-    """Per genre and UTC day window of ts: count and mean, late ratings included."""
-    timed = valid_ratings(stream).where(F.col("ts").isNotNull()).withColumn("event_time", F.timestamp_seconds("ts"))
+    """Per genre and UTC day window of ts: count and mean, late ratings included.
+
+    A ts so far off that no timestamp exists for it is left out like a missing one.
+    """
+    in_time = F.col("ts").between(-LAST_SECOND, LAST_SECOND)
+    timed = valid_ratings(stream).withColumn("event_time", F.when(in_time, F.timestamp_seconds("ts"))).where(F.col("event_time").isNotNull())
     codes = _codes(movies, vocab)
     windows = (
         timed.select("movie_id", "rating", "event_time")
