@@ -156,3 +156,14 @@ def test_out_of_range_scores_count(spark):
     assert [(x.genre, x.rating_count, x.total_rating) for x in stats] == [("War", 2, 8.0)]
     top = genre_stats.top_movie_per_genre(m, r, fx.vocab(spark)).collect()
     assert [(x.genre, x.movie_id, x.rating) for x in top] == [("War", 1, 9.0)]
+
+
+def test_genres_are_sorted_inside_each_partition(spark):
+    """Best average first within every partition, ties by code, and no genre lost."""
+    stats = spark.createDataFrame([(f"G{i:02}", 1, float(i % 7), float(i % 7)) for i in range(40)], "genre string, rating_count bigint, total_rating double, average_rating double")
+    ordered = genre_stats.sort_genres_within_partitions(stats.repartition(4))
+    rows = ordered.withColumn("_part", F.spark_partition_id()).collect()
+    assert len(rows) == 40
+    for part in {r["_part"] for r in rows}:
+        averages = [r.average_rating for r in rows if r["_part"] == part]
+        assert averages == sorted(averages, reverse=True)

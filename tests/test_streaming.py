@@ -17,6 +17,7 @@ from reelstats.plans import jobs
 from reelstats.sources.csv_lines import parse_rating_lines, valid_rating_rows
 from reelstats.sources.tables import RatingTables
 from reelstats.streaming import ratings as streams
+from tests import fixtures
 
 
 def _land(df, folder, parts):
@@ -108,3 +109,13 @@ def test_jobs_stream_a_table_that_is_a_file_or_a_folder(spark, small_dir, scratc
     streamed, whole = jobs.streaming_rating_dedup_job(spark, folder), jobs.drop_invalid_ratings_job(spark, folder)
     assert streamed.count() == whole.distinct().count() > 0
     assert jobs.streaming_genre_stats_job(spark, folder).count() == jobs.genre_rating_stats_job(spark, folder).count() > 0
+
+
+def test_windows_leave_out_timestamps_beyond_the_calendar(spark, scratch):
+    rows = [(1, 1, 4.0, 86_400), (2, 1, 2.0, 172_799), (3, 1, 5.0, 1_700_000_000_000_000), (4, 1, 5.0, -(2**63)), (5, 1, 5.0, None)]
+    fixtures.ratings(spark, rows).write.parquet(f"{scratch}/landing")
+    stream = streams.read_rating_stream(spark, f"{scratch}/landing")
+    found = streams.windowed_genre_counts(stream, fixtures.movies(spark), fixtures.vocab(spark), f"{scratch}/table", f"{scratch}/checkpoint")
+    assert {(r.genre, r.window_start.isoformat(), r.rating_count, r.average_rating) for r in found.collect()} == {
+        (genre, "1970-01-02T00:00:00", 2, 3.0) for genre in ("Drama", "Romance")
+    }
