@@ -41,14 +41,31 @@ class VersionedTables:
 
     def step(self, run: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table ``name`` of ``run``: as written before, or built, written and entered now."""
+        return self.spark.read.parquet(self.step_path(run, name, build))
+
+    def step_path(self, run: str, name: str, build: Callable[[], DataFrame], split_by: str | None = None) -> str:
+        """Like ``step``, but returns the table's folder, which has one sub-folder per value of ``split_by``."""
         done = self._steps().where((F.col("run") == run) & (F.col("step") == name) & F.col("path").isNotNull()).orderBy("path").first()
         if done is None:
             path = f"{self.root}/{run}/{name}-{uuid.uuid4().hex}"
-            build().write.parquet(path)
+            build().write.parquet(path, partitionBy=split_by)
             self._enter(run, name, path)
         else:
             path = done["path"]
-        return self.spark.read.parquet(path)
+        return path
+
+    def runs(self, name: str) -> dict[str, str]:
+        """The folder of the table ``name`` by run, in the order of the runs' names."""
+        entered = self._steps().where((F.col("step") == name) & F.col("path").isNotNull())
+        return {r["run"]: r["path"] for r in entered.groupBy("run").agg(F.min("path").alias("path")).orderBy("run").collect()}
+
+    def last(self, name: str, before: str | None = None) -> DataFrame | None:
+        """The table ``name`` of the last run by name, or of the last one before the run ``before``."""
+        entered = self._steps().where((F.col("step") == name) & F.col("path").isNotNull())
+        if before is not None:
+            entered = entered.where(F.col("run") < before)
+        found = entered.orderBy(F.desc("run"), "path").first()
+        return self.spark.read.parquet(found["path"]) if found else None
 
     def publish(self, run: str) -> None:
         """Make the tables of ``run`` the current version, unless they have been published before."""

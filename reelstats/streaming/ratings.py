@@ -1,15 +1,19 @@
 """Structured Streaming pipelines over the rating log.
 
 Ratings are read as a stream of Parquet files; the catalogue and vocabulary
-are static tables joined to each micro-batch. Every pipeline keeps its
-progress and state in a checkpoint folder, so a stopped query restarted with
-the same folder continues where it stopped: a micro-batch that was not
-committed runs again with the same input and overwrites its own output.
-
-Nothing is dropped for lateness: no pipeline sets a watermark. The genre
-aggregations keep state per genre (or genre and day), bounded by keys, not
-by ratings; deduplication and current-version state grow with distinct
-rows and (user, movie) pairs, which exact answers require.
+are static tables. Every pipeline keeps its progress in a checkpoint folder, so
+a stopped query restarted with the same folders continues where it stopped.
+
+The genre pipelines reduce each micro-batch to one row per movie before they
+join the catalogue, and merge the outcome with the totals of the batch before.
+The totals of a batch are written under its number and never changed: a batch
+that runs again after a stop starts from the same totals as the first time, so
+nothing is lost or counted twice. A table and its checkpoint belong together;
+to start anew, take a new folder for both.
+
+Nothing is dropped for lateness: no pipeline sets a watermark. Totals are
+bounded by genres (and days), not by ratings; deduplication state grows with
+distinct rows, which exact answers require.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from reelstats.operators.catalogue import movie_code_rows
 from reelstats.operators.joins import valid_ratings
 from reelstats.sources.csv_lines import parse_rating_lines, rejected_lines, valid_rating_rows
 from reelstats.sources.tables import SCHEMAS
+from reelstats.sources.versions import VersionedTables
 
 # Timestamps hold microseconds in 64 bits; a day's window must end within them.
 LAST_SECOND = 2**63 // 1_000_000 - 86_400
@@ -63,13 +68,40 @@ def _read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         return spark.createDataFrame([], schema)
 
 
-def _overwrite_table(table_dir: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink that replaces ``table_dir`` with the batch (a complete result)."""
+def _batch_name(batch_id: int) -> str:
+    """Names of batches sort like their numbers."""
+    return f"batch-{batch_id:012d}"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
 
-    return write
+def _keep_totals(
+    stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    codes: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Run ``stream`` and return its totals after all available input.
+
+    ``reduce`` turns a batch of ratings into partial totals, and ``merge``
+    joins partial totals of several batches; it gets and returns the same columns.
+    """
+    spark = stream.sparkSession
+    tables = VersionedTables(spark, table_dir)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        def merged() -> DataFrame:
+            before = tables.last("totals", before=_batch_name(batch_id))
+            found = reduce(batch)
+            return merge(found if before is None else found.unionByName(before))
+
+        tables.step_path(_batch_name(batch_id), "totals", merged)
+
+    _run(stream.writeStream.foreachBatch(add), checkpoint_dir, codes)
+    totals = tables.last("totals")
+    if totals is None:
+        totals = merge(reduce(spark.createDataFrame([], SCHEMAS["ratings"])))
+    return totals
 
 
 def _run(writer, checkpoint_dir: str, static: DataFrame | None = None) -> None:
@@ -95,29 +127,24 @@ def _codes(movies: DataFrame, vocab: DataFrame) -> DataFrame:
     return movie_code_rows(movies, vocab).select("movie_id", "title", "genre")
 
 
-def _exploded_stream(stream: DataFrame, codes: DataFrame, *rating_cols: str) -> DataFrame:
-    """Valid streamed ratings joined to the static code rows: one row per genre code."""
-    return valid_ratings(stream).select("movie_id", *rating_cols).join(codes, "movie_id")
-
-
 def streaming_genre_stats(
     stream: DataFrame, movies: DataFrame, vocab: DataFrame, table_dir: str, checkpoint_dir: str
 ) -> DataFrame:
     """Keep per-genre count, sum and mean up to date as ratings stream in.
 
-    Per-genre running totals live in the checkpointed state store; each
-    micro-batch rewrites the small result table. Returns the table after all
-    available input has been processed.
+    Returns the statistics after all available input has been processed.
     """
     codes = _codes(movies, vocab)
-    stats = (
-        _exploded_stream(stream, codes, "rating")
-        .groupBy("genre")
-        .agg(F.count("*").alias("rating_count"), F.sum("rating").alias("total_rating"))
-        .select("genre", "rating_count", "total_rating", (F.col("total_rating") / F.col("rating_count")).alias("average_rating"))
-    )
-    _run(stats.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table_dir)), checkpoint_dir, codes)
-    return _read_table(stream.sparkSession, table_dir, stats.schema)
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        per_movie = valid_ratings(batch).groupBy("movie_id").agg(F.count("*").alias("rating_count"), F.sum("rating").alias("total_rating"))
+        return per_movie.join(codes, "movie_id").select("genre", "rating_count", "total_rating")
+
+    def merge(totals: DataFrame) -> DataFrame:
+        return totals.groupBy("genre").agg(F.sum("rating_count").alias("rating_count"), F.sum("total_rating").alias("total_rating"))
+
+    totals = _keep_totals(stream, table_dir, checkpoint_dir, codes, reduce, merge)
+    return totals.select("genre", "rating_count", "total_rating", (F.col("total_rating") / F.col("rating_count")).alias("average_rating"))
 
 
 def windowed_genre_counts(
@@ -127,18 +154,19 @@ def windowed_genre_counts(
 
     A ts so far off that no timestamp exists for it is left out like a missing one.
     """
-    in_time = F.col("ts").between(-LAST_SECOND, LAST_SECOND)
-    timed = valid_ratings(stream).withColumn("event_time", F.when(in_time, F.timestamp_seconds("ts"))).where(F.col("event_time").isNotNull())
     codes = _codes(movies, vocab)
-    windows = (
-        timed.select("movie_id", "rating", "event_time")
-        .join(codes.select("movie_id", "genre"), "movie_id")
-        .groupBy(F.window("event_time", "1 day"), "genre")
-        .agg(F.count("*").alias("rating_count"), F.avg("rating").alias("average_rating"))
-        .select("genre", F.col("window.start").alias("window_start"), "rating_count", "average_rating")
-    )
-    _run(windows.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table_dir)), checkpoint_dir, codes)
-    return _read_table(stream.sparkSession, table_dir, windows.schema)
+    in_time = F.col("ts").between(-LAST_SECOND, LAST_SECOND)
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        timed = valid_ratings(batch).withColumn("event_time", F.when(in_time, F.timestamp_seconds("ts"))).where("event_time is not null")
+        per_movie = timed.groupBy("movie_id", F.window("event_time", "1 day")).agg(F.count("*").alias("rating_count"), F.sum("rating").alias("total_rating"))
+        return per_movie.join(codes, "movie_id").select("genre", F.col("window.start").alias("window_start"), "rating_count", "total_rating")
+
+    def merge(totals: DataFrame) -> DataFrame:
+        return totals.groupBy("genre", "window_start").agg(F.sum("rating_count").alias("rating_count"), F.sum("total_rating").alias("total_rating"))
+
+    totals = _keep_totals(stream, table_dir, checkpoint_dir, codes, reduce, merge)
+    return totals.select("genre", "window_start", "rating_count", (F.col("total_rating") / F.col("rating_count")).alias("average_rating"))
 
 
 def streaming_top_movie_per_genre(
@@ -146,14 +174,16 @@ def streaming_top_movie_per_genre(
 ) -> DataFrame:
     """Maintain the best single-rated movie per genre (ties: lowest movie_id, then title)."""
     codes = _codes(movies, vocab)
-    best = (
-        _exploded_stream(stream.where(F.col("rating") > 0), codes, "rating")
-        .groupBy("genre")
-        .agg(F.min(F.struct((-F.col("rating")).alias("neg"), "movie_id", "title")).alias("_w"))
-        .select("genre", "_w.movie_id", "_w.title", (-F.col("_w.neg")).alias("rating"))
-    )
-    _run(best.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table_dir)), checkpoint_dir, codes)
-    return _read_table(stream.sparkSession, table_dir, best.schema)
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        per_movie = valid_ratings(batch).where("rating > 0").groupBy("movie_id").agg(F.max("rating").alias("rating"))
+        return per_movie.join(codes, "movie_id").select("genre", "movie_id", "title", "rating")
+
+    def merge(totals: DataFrame) -> DataFrame:
+        best = F.min(F.struct((-F.col("rating")).alias("neg"), "movie_id", "title")).alias("_w")
+        return totals.groupBy("genre").agg(best).select("genre", "_w.movie_id", "_w.title", (-F.col("_w.neg")).alias("rating"))
+
+    return _keep_totals(stream, table_dir, checkpoint_dir, codes, reduce, merge)
 
 
 def streaming_rating_dedup(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -167,36 +197,63 @@ def streaming_rating_dedup(stream: DataFrame, table_dir: str, checkpoint_dir: st
     return _read_table(stream.sparkSession, table_dir, distinct_rows.schema)
 
 
-def _latest_per_pair(rows: DataFrame) -> DataFrame:
+def _latest_per_pair(rows: DataFrame, *also: str) -> DataFrame:
+    """The newest rating of each pair; ``also`` names columns that depend on the pair and are kept."""
     key = recency_key(F.col("ts"), F.col("rating"))
     return (
-        rows.groupBy("user_id", "movie_id")
+        rows.groupBy(*also, "user_id", "movie_id")
         .agg(F.max(F.struct(key.alias("k"), "rating", "ts")).alias("_l"))
-        .select("user_id", "movie_id", "_l.rating", "_l.ts")
+        .select(*also, "user_id", "movie_id", "_l.rating", "_l.ts")
     )
 
 
-def streaming_latest_rating(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> DataFrame:
+def streaming_latest_rating(stream: DataFrame, table_dir: str, checkpoint_dir: str, parts: int = 64) -> DataFrame:
     """Upsert the current rating of each (user, movie) as ratings stream in.
 
-    The state store keeps the current version per pair; each micro-batch
-    writes only the pairs it changed into its own change folder
-    (``changes/batch=N``, replaced if the batch runs again). The table is the
-    newest change per pair, compacted into ``table_dir/current`` at the end
-    of the run. "Newest" is a maximum over (ts, rating), so an old late row
-    never replaces a newer one and replays cannot change the result.
+    Each micro-batch writes the newest version of the pairs it holds. At the end
+    of the run these changes are merged into the table, which is split into
+    ``parts`` by a hash of the pair: only parts with changes are read and written
+    anew, the others stay where they are. Choose ``parts`` so that one has a few
+    gigabytes, and keep it for the life of the table. "Newest" is a maximum over
+    (ts, rating), so an old late row never replaces a newer one, and merging a
+    change twice changes nothing.
     """
-    changes_dir = f"{table_dir}/changes"
+    spark = stream.sparkSession
+    tables = VersionedTables(spark, table_dir)
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes_dir}/batch={batch_id}")
-
-    latest = _latest_per_pair(valid_ratings(stream).select(*RATING_KEY))
-    _run(latest.writeStream.outputMode("update").foreachBatch(write_changes), checkpoint_dir)
-    spark = stream.sparkSession
-    current = _latest_per_pair(_read_table(spark, changes_dir, latest.schema).select(*RATING_KEY))
-    current.write.mode("overwrite").parquet(f"{table_dir}/current")
-    return spark.read.parquet(f"{table_dir}/current")
+        tables.step_path(_batch_name(batch_id), "changes", lambda: _latest_per_pair(valid_ratings(batch).select(*RATING_KEY)))
+
+    _run(stream.writeStream.foreachBatch(write_changes), checkpoint_dir)
+    places = tables.last("places")
+    merged_to = max(tables.runs("places"), default="")
+    changes = {run: path for run, path in tables.runs("changes").items() if run > merged_to}
+    if changes:
+        places = _merge_changes(tables, max(changes), spark.read.parquet(*changes.values()), places, parts)
+    # One row per part, whatever the table's size.
+    folders = [f"{r['path']}/part={r['part']}" for r in places.collect()] if places else []
+    schema = StructType.fromDDL(SCHEMAS["ratings"])
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def _merge_changes(tables: VersionedTables, run: str, changes: DataFrame, places: DataFrame | None, parts: int) -> DataFrame:
+    """Write the parts that ``changes`` touch anew and return where every part now lies: part, path."""
+    changes = changes.withColumn("part", F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(parts)).cast("int"))
+    touched = [r["part"] for r in changes.select("part").distinct().collect()]
+
+    def merged() -> DataFrame:
+        rows = changes
+        for old in places.where(F.col("part").isin(touched)).groupBy("path").agg(F.collect_list("part").alias("parts")).collect() if places else ():
+            kept = tables.spark.read.parquet(old["path"]).where(F.col("part").isin(old["parts"]))
+            rows = rows.unionByName(kept)
+        # Dealt by part, so that each is grouped and written by one task.
+        return _latest_per_pair(rows.repartition("part"), "part")
+
+    path = tables.step_path(run, "ratings", merged, split_by="part")
+    moved = tables.spark.createDataFrame([(part, path) for part in touched], "part int, path string")
+    if places is not None:
+        moved = moved.unionByName(places.where(~F.col("part").isin(touched)))
+    return tables.step(run, "places", lambda: moved.coalesce(1))
 
 
 def read_line_stream(

@@ -16,6 +16,7 @@ from reelstats.operators import genre_stats, quality
 from reelstats.plans import jobs
 from reelstats.sources.csv_lines import parse_rating_lines, valid_rating_rows
 from reelstats.sources.tables import RatingTables
+from reelstats.sources.versions import VersionedTables
 from reelstats.streaming import ratings as streams
 from tests import fixtures
 
@@ -119,3 +120,45 @@ def test_windows_leave_out_timestamps_beyond_the_calendar(spark, scratch):
     assert {(r.genre, r.window_start.isoformat(), r.rating_count, r.average_rating) for r in found.collect()} == {
         (genre, "1970-01-02T00:00:00", 2, 3.0) for genre in ("Drama", "Romance")
     }
+
+
+@pytest.mark.parametrize("entered", [False, True])
+def test_a_stop_inside_a_batch_changes_nothing(spark, scratch, monkeypatch, entered):
+    """The first run stops in its second batch, before or after the batch's table is entered in the log."""
+    waves = [[(1, 1, 4.0, 10), (2, 1, 2.0, 10)], [(1, 1, 1.0, 20), (3, 1, 5.0, 5)], [(2, 1, 3.0, 9)]]
+    for rows in waves:
+        fixtures.ratings(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    enter = VersionedTables._enter
+
+    def stopping(self, run, step, *rest):
+        if run.endswith("1"):
+            if entered:
+                enter(self, run, step, *rest)
+            raise RuntimeError("stopped")
+        enter(self, run, step, *rest)
+
+    def run():
+        source = lambda: streams.read_rating_stream(spark, f"{scratch}/landing", files_per_trigger=1)
+        stats = lambda: streams.streaming_genre_stats(source(), fixtures.movies(spark), fixtures.vocab(spark), f"{scratch}/s", f"{scratch}/sc")
+        latest = lambda: streams.streaming_latest_rating(source(), f"{scratch}/l", f"{scratch}/lc", parts=3)
+        return stats, latest
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTables, "_enter", stopping)
+        for job in run():
+            with pytest.raises(Exception, match="stopped"):
+                job()
+    stats, latest = (job() for job in run())
+    assert {tuple(r) for r in stats.collect()} == {(genre, 5, 15.0, 3.0) for genre in ("Drama", "Romance")}
+    assert {tuple(r) for r in latest.collect()} == {(1, 1, 1.0, 20), (2, 1, 2.0, 10), (3, 1, 5.0, 5)}
+
+
+def test_few_changes_leave_most_parts_where_they_are(spark, scratch):
+    fixtures.ratings(spark, [(user, 1, 3.0, 10) for user in range(200)]).write.parquet(f"{scratch}/landing")
+    run = lambda: streams.streaming_latest_rating(streams.read_rating_stream(spark, f"{scratch}/landing"), f"{scratch}/table", f"{scratch}/checkpoint", parts=8)
+    before = set(run().inputFiles())
+    assert set(run().inputFiles()) == before
+    fixtures.ratings(spark, [(7, 1, 5.0, 11)]).write.mode("append").parquet(f"{scratch}/landing")
+    after = run()
+    assert len(before) == 8 and len(before - set(after.inputFiles())) == 1
+    assert after.count() == 200 and after.where("user_id = 7").first()["rating"] == 5.0
