@@ -2,12 +2,13 @@
 
 Documents are ordered by id and dealt into shards, each shard into blocks.
 Within a block the most frequent pairs of neighbouring symbols are replaced by
-new symbols again and again; the rules, the length of each rule's expansion
-and the shortened symbols are stored. No pair spans two documents, so one
-document can be decoded without its neighbours.
+new symbols until none is frequent or the 16-bit symbols run out; the rules, the
+length of each rule's expansion and the shortened symbols are stored. No pair
+spans two documents, so one document can be decoded without its neighbours.
 
 File format, one Parquet row per block: ``shard``, ``block``, ``first_token``
-(tokens of the shard before the block), ``n_tokens``, ``doc_ids`` and
+(tokens of the shard before the block), ``n_tokens``, ``first_id`` and
+``last_id`` (the range of its documents' ids), ``doc_ids`` and
 ``doc_symbols`` (symbols per document, in order), ``rules`` (pairs of
 little-endian unsigned 16-bit symbols), ``rule_lengths`` (unsigned 32-bit) and
 ``symbols`` (unsigned 16-bit). Symbols from ``first_rule`` on stand for rules.
@@ -28,30 +29,25 @@ from reelstats.llm.word_ids import shared_encoder
 
 # Token id that closes each document.
 END_ID = 2
-# First symbol that stands for a rule; the vocabulary's ids lie below it.
-FIRST_RULE = 49_408
 # Tokens after which a block is closed. A longer document has a block of its own.
 BLOCK_TOKENS = 1 << 20
 # A pair becomes a rule if it occurs at least this often in the block.
 MIN_PAIR_COUNT = 16
-# Replacement rounds over a block at most; each works on the shorter result of the
-# last, and they end when a round shortens the block by less than a hundredth.
-ROUNDS = 6
 
 BLOCK_SCHEMA = (
-    "shard int, block int, first_token bigint, n_tokens bigint, first_rule int, doc_ids array<bigint>, "
-    "doc_symbols array<bigint>, rules binary, rule_lengths binary, symbols binary"
+    "shard int, block int, first_token bigint, n_tokens bigint, first_rule int, first_id bigint, last_id bigint, "
+    "doc_ids array<bigint>, doc_symbols array<bigint>, rules binary, rule_lengths binary, symbols binary"
 )
 _BLOCK_TYPES = pa.schema(
     [
         ("shard", pa.int32()), ("block", pa.int32()), ("first_token", pa.int64()), ("n_tokens", pa.int64()),
-        ("first_rule", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("doc_symbols", pa.list_(pa.int64())),
+        ("first_rule", pa.int32()), ("first_id", pa.int64()), ("last_id", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_symbols", pa.list_(pa.int64())),
         ("rules", pa.binary()), ("rule_lengths", pa.binary()), ("symbols", pa.binary()),
     ]
 )
 
 
-def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int = FIRST_RULE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs round by round: (symbols, symbols per document, rules).
 
     ``ids`` are the block's tokens and ``ends`` the places after each document's last one.
@@ -60,47 +56,47 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int = FIRST_RULE) ->
     last = np.zeros(len(ids), dtype=bool)
     last[ends - 1] = True
     rules: list[np.ndarray] = []
-    free = first_rule
-    for _ in range(ROUNDS):
-        if free >= 1 << 16 or len(symbols) < 2:
-            break
-        pairs = symbols[:-1].astype(np.uint32) << 16 | symbols[1:]
-        inside = ~last[:-1]
-        ordered = np.sort(pairs[inside])
-        starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(ordered) else np.zeros(0, int)
-        counts = np.diff(np.append(starts, len(ordered)))
+    free, fresh = first_rule, 0
+    while free < 1 << 16:
+        # A round leaves none of its frequent pairs, so later ones hold a symbol that it made.
+        new = symbols >= fresh
+        places = np.flatnonzero((new[:-1] | new[1:]) & ~last[:-1])
+        pairs = symbols[places].astype(np.uint32) << 16 | symbols[places + 1]
+        # Counts of hashed pairs rule out most rare ones before the exact count.
+        bucket = pairs * np.uint32(0x9E3779B1) >> 12
+        likely = (np.bincount(bucket, minlength=1 << 20) >= MIN_PAIR_COUNT)[bucket]
+        places, pairs, bucket = places[likely], pairs[likely], bucket[likely]
+        chosen, counts = np.unique(pairs, return_counts=True)
         frequent = np.flatnonzero(counts >= MIN_PAIR_COUNT)
-        # Half of the free symbols a round, so that later rounds can join what this one makes.
-        room = max(1, (1 << 16) - free >> 1) if len(rules) < ROUNDS - 1 else (1 << 16) - free
-        frequent = frequent[np.argsort(-counts[frequent], kind="stable")[:room]]
         if not len(frequent):
             break
-        chosen = np.sort(ordered[starts[frequent]])
-        # A small table of hashed pairs rules out most places before the exact search.
-        table = np.zeros(1 << 20, dtype=bool)
-        table[chosen * np.uint32(0x9E3779B1) >> 12] = True
-        places = np.flatnonzero(table[pairs * np.uint32(0x9E3779B1) >> 12] & inside)
-        at = np.minimum(np.searchsorted(chosen, pairs[places]), len(chosen) - 1)
-        exact = chosen[at] == pairs[places]
+        if len(frequent) > (1 << 16) - free:
+            frequent = np.sort(frequent[np.argsort(-counts[frequent], kind="stable")[: (1 << 16) - free]])
+        chosen = chosen[frequent]
+        # The rule of each place by its bucket; where several share one, by search.
+        rule_of = np.zeros(1 << 20, dtype=np.uint16)
+        rule_of[chosen * np.uint32(0x9E3779B1) >> 12] = np.arange(len(chosen))
+        at = rule_of[bucket]
+        unsure = np.flatnonzero(chosen[at] != pairs)
+        at[unsure] = np.minimum(np.searchsorted(chosen, pairs[unsure]), len(chosen) - 1)
+        exact = chosen[at] == pairs
         places, at = places[exact], at[exact]
         # Of overlapping hits every other one is taken, from the left.
         run_start = np.concatenate(([True], np.diff(places) > 1))
         within = np.arange(len(places)) - np.flatnonzero(run_start)[np.cumsum(run_start) - 1]
         places, at = places[within % 2 == 0], at[within % 2 == 0]
-        symbols[places] = (free + at).astype(np.uint16)
+        symbols[places] = at + np.uint16(free)
         last[places] = last[places + 1]
         keep = np.ones(len(symbols), dtype=bool)
         keep[places + 1] = False
         symbols, last = symbols[keep], last[keep]
         rules.append(np.stack([chosen >> 16, chosen & 0xFFFF], axis=1).astype("<u2"))
-        free += len(chosen)
-        if len(places) < len(keep) / 100:
-            break
+        fresh, free = free, free + len(chosen)
     per_document = np.diff(np.concatenate(([0], np.flatnonzero(last) + 1)))
     return symbols.astype("<u2"), per_document, np.concatenate(rules) if rules else np.zeros((0, 2), "<u2")
 
 
-def rule_lengths(rules: np.ndarray, first_rule: int = FIRST_RULE) -> np.ndarray:
+def rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
     """Number of tokens that each rule expands to."""
     lengths = np.ones(first_rule + len(rules), dtype=np.int64)
     for i, (a, b) in enumerate(rules.tolist()):
@@ -108,7 +104,7 @@ def rule_lengths(rules: np.ndarray, first_rule: int = FIRST_RULE) -> np.ndarray:
     return lengths[first_rule:].astype("<u4")
 
 
-def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int = FIRST_RULE) -> np.ndarray:
+def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
     """The tokens behind ``symbols``; any slice of a block's symbols can be expanded by itself."""
     while len(rules) and (is_rule := symbols >= first_rule).any():
         width = 1 + is_rule.astype(np.int64)
@@ -129,18 +125,20 @@ def write_token_store(docs: DataFrame, path: str, folder: str | None = None, end
     encoder = shared_encoder(docs.sparkSession, folder)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder().encode
+        encode, first_rule = encoder().encode, max(encoder().size, end_id + 1)
         shard, block, before = TaskContext.get().partitionId(), 0, 0
         doc_ids: list = []
         texts: list[np.ndarray] = []
         size = 0
 
         def close() -> pa.RecordBatch:
-            symbols, per_document, rules = compress(np.concatenate(texts), np.cumsum([len(x) for x in texts]))
+            symbols, per_document, rules = compress(np.concatenate(texts), np.cumsum([len(x) for x in texts]), first_rule)
+            known = [i for i in doc_ids if i is not None]
             row = {
-                "shard": shard, "block": block, "first_token": before, "n_tokens": size, "first_rule": FIRST_RULE,
+                "shard": shard, "block": block, "first_token": before, "n_tokens": size, "first_rule": first_rule,
+                "first_id": min(known, default=None), "last_id": max(known, default=None),
                 "doc_ids": doc_ids, "doc_symbols": per_document.tolist(), "rules": rules.tobytes(),
-                "rule_lengths": rule_lengths(rules).tobytes(), "symbols": symbols.tobytes(),
+                "rule_lengths": rule_lengths(rules, first_rule).tobytes(), "symbols": symbols.tobytes(),
             }
             return pa.RecordBatch.from_pylist([row], schema=_BLOCK_TYPES)
 
@@ -207,3 +205,23 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     return decoded.join(F.broadcast(offsets), "shard").select(
         "doc_id", (F.col("_before") + F.col("_start")).alias("start"), "n_tokens", "ids", "ids_crc32"
     )
+
+
+def read_document(spark: SparkSession, path: str, doc_id: int) -> DataFrame:
+    """The tokens of one document: doc_id, ids; one row for each stored row of that id.
+
+    Only blocks whose range of ids holds it are read, and of those only its own symbols are expanded.
+    """
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                rules = np.frombuffer(row["rules"], dtype="<u2").reshape(-1, 2)
+                symbols = np.frombuffer(row["symbols"], dtype="<u2")
+                ends = np.cumsum([0, *row["doc_symbols"]])
+                for i in np.flatnonzero(np.array(row["doc_ids"]) == doc_id):
+                    found.append(expand(symbols[ends[i] : ends[i + 1]], rules, row["first_rule"]).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(found), pa.int64()), pa.array(found, pa.binary())], ["doc_id", "ids"])
+
+    stored = spark.read.schema(BLOCK_SCHEMA).parquet(path).where((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id))
+    return stored.mapInArrow(tokens, "doc_id bigint, ids binary")

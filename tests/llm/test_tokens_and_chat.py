@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 from reelstats.llm.chat_format import conversation_digests, escape, fold_turn, format_conversations, read_turn, render_turn, unescape
 from reelstats.llm.packing import pack_documents, piece_lengths
 from reelstats.llm.piece_encoding import encode_pieces
-from reelstats.llm.token_store import compress, expand, read_token_store, rule_lengths, write_token_store
+from reelstats.llm.token_store import MIN_PAIR_COUNT, compress, expand, read_document, read_token_store, rule_lengths, write_token_store
+from reelstats.llm.word_ids import WordEncoder, vocabulary_text
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +35,9 @@ def test_token_files_give_back_every_document(spark, docs, no_docs, odd_docs, wo
         ids = [*word_ids[r.doc_id], 2]
         assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), crc(ids))
         start += len(ids)
+    for doc_id in list(word_ids)[::40]:
+        (r,) = read_document(spark, f"{scratch}/tokens", doc_id).collect()
+        assert np.frombuffer(r.ids, "<u2").tolist() == [*word_ids[doc_id], 2]
     for name, df in (("none", no_docs), ("odd", odd_docs)):
         write_token_store(df, f"{scratch}/{name}")
         assert read_token_store(spark, f"{scratch}/{name}").count() == df.count()
@@ -42,11 +46,20 @@ def test_token_files_give_back_every_document(spark, docs, no_docs, odd_docs, wo
 def test_grammar_shortens_and_any_document_decodes_alone():
     rng = np.random.default_rng(5)
     parts = [np.append(np.tile(rng.integers(3, 60, 6), n), 2).astype("<u2") for n in rng.integers(0, 90, 300)]
-    symbols, per_document, rules = compress(np.concatenate(parts), np.cumsum([len(p) for p in parts]))
-    assert len(symbols) < sum(map(len, parts)) / 3 and len(rule_lengths(rules)) == len(rules)
+    symbols, per_document, rules = compress(np.concatenate(parts), np.cumsum([len(p) for p in parts]), 60)
+    assert len(symbols) < sum(map(len, parts)) / 3 and len(rule_lengths(rules, 60)) == len(rules)
+    inside = np.delete(np.arange(len(symbols)), np.cumsum(per_document) - 1)
+    pairs = symbols[inside].astype(int) << 16 | symbols[inside + 1]
+    assert np.unique(pairs, return_counts=True)[1].max() < MIN_PAIR_COUNT
     ends = np.cumsum(per_document)
     for part, end, n in zip(parts, ends, per_document):
-        assert (expand(symbols[end - n : end], rules) == part).all()
+        assert (expand(symbols[end - n : end], rules, 60) == part).all()
+
+
+@pytest.mark.parametrize("text", ["It's WE'LL 'Re 'x '' don't", "a\xa0b\x85c\x1cd\te", "½ ²3 µm ÀÉß ×÷ ª", "a<|endoftext|>b", "naı̈ve – e\u0301a 日本 12 it's", "\xad\x00\x7f"])
+def test_word_ids_match_the_library(text):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert WordEncoder(vocabulary_text()).encode(text, 2).tolist() == [*library.encode(text, add_special_tokens=False).ids, 2]
 
 
 def test_piece_ids_match_the_library(docs, rows, odd_docs, no_docs):
