@@ -8,10 +8,15 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.operators import catalogue, films, genre_stats, joins, models, monthly, movies, quality, similarity, sketches, tags, users
+from reelstats.operators import (
+    catalogue, confidence, films, genre_stats, history, joins, models, monthly, movies, quality, returning, similarity, sketches, tags, users,
+)
 from reelstats.plans import ingest
+from reelstats.plans.publish import publish_rating_dataset
 from reelstats.plans.refresh import refresh_genre_ranking
 from reelstats.plans.report import write_rating_report
 from reelstats.sources.csv_lines import parse_movie_lines, parse_rating_lines, valid_movie_rows, valid_rating_rows
@@ -25,6 +30,8 @@ from reelstats.streaming import ratings as streams
 # by-title question (a title that several movie ids share).
 DEFAULT_MOVIE_ID = 1
 DEFAULT_TITLE = "Hidden Summer (2001)"
+# Default first day of the 90 days for which returning raters are forecast.
+DEFAULT_FORECAST_DAY = dt.date(2024, 1, 1)
 
 
 def _t(spark: SparkSession, folder: str) -> RatingTables:
@@ -335,6 +342,28 @@ def user_genre_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
     return models.user_genre_clusters(t.movies, t.ratings, t.vocab)
 
 
+def predict_returning_raters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast who rates again within 90 days; the forecast's error is written beside it."""
+    out = new_output_dir(spark, "returning_raters")
+    periods = stored(returning.rater_periods(_t(spark, folder).ratings, DEFAULT_FORECAST_DAY), "rater-periods")
+    forecast = write_results(returning.predict_returning_raters(periods), f"{out}/forecast")
+    write_results(returning.forecast_error(forecast), f"{out}/error")
+    return forecast
+
+
+def rating_history_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The training table of ratings with what was known before each, written and read back."""
+    t = _t(spark, folder)
+    rated = stored(history.dated_catalogue_ratings(t.movies, t.ratings, t.vocab), "dated-ratings")
+    return write_results(history.rating_history_features(rated), new_output_dir(spark, "rating_history_features"))
+
+
+def genre_ranking_confidence_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    users = stored(confidence.users_by_genre(t.movies, t.ratings, t.vocab), "users-by-genre")
+    return confidence.genre_ranking_confidence(users)
+
+
 # --- end-to-end report, ingest and merges ---------------------------------------------
 
 def rating_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,6 +423,12 @@ def refresh_genre_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_genre_ranking(tables, "first", t.movies, t.ratings, t.movie_lines, t.rating_lines, t.vocab)
 
 
+def publish_rating_dataset_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the data of active raters as four CSV folders and return what was published per movie."""
+    t = _t(spark, folder)
+    return publish_rating_dataset(t.movies, t.ratings, t.tags, t.links, new_output_dir(spark, "rating_dataset"))
+
+
 def export_genre_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write genre statistics as a CSV folder and return them read back."""
     return write_results(genre_rating_stats_job(spark, folder), new_output_dir(spark, "genre_stats_csv"), "csv")
