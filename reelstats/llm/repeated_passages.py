@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelstats.llm.text import whole_text
 from reelstats.sources.workspace import new_output_dir
@@ -196,21 +197,18 @@ def settle(tests: DataFrame) -> DataFrame:
     ).where("repeated or open")
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256.
-
-    ``n_spans`` counts the maximal removed runs and ``kept_sha256`` is the
-    digest of the remaining UTF-8 bytes. Repeats are judged on the input, not
-    on what is left. A null text reads as the empty one. Rows may share an id or
-    lack one: each is a document of its own.
-    """
+def cut_passages(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` without its repeated passages: row (its other columns), text, n_bytes, n_removed, n_spans, kept_sha256."""
     spark = docs.sparkSession
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
     # Stored, so that a row keeps its number in all rounds.
-    docs = stored(docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("bigint"), whole_text(F.col("text")).alias("text")))
+    docs = stored(docs.select(F.monotonically_increasing_id().alias("row_id"), row, F.col("text").cast("string").alias("text")))
     settled = stored(settle(first_tests(docs)))
     path = new_output_dir(spark, "repeated-texts")
-    docs.drop("doc_id").join(settled.select("row_id").distinct(), "row_id", "left_semi").write.parquet(path)
-    texts = spark.read.parquet(path)
+    found = settled.select("row_id").distinct().withColumn("found", F.lit(True))
+    docs.join(found, "row_id", "left").withColumn("found", F.coalesce("found", F.lit(False))).write.partitionBy("found").parquet(path)
+    parted = spark.read.schema(docs.schema.add("found", "boolean")).parquet(path)
+    texts, untouched = parted.where("found").drop("found"), parted.where("not found")
 
     def covered(tests: DataFrame, width: int) -> DataFrame:
         begin = F.col("anchor") - F.col("first") - (width - 1)
@@ -225,33 +223,46 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for text, spans in zip(batch["text"], batch["spans"]):
-                data, kept, at, cuts = text.as_py().encode(), hashlib.sha256(), 0, 0
-                left = len(data)
-                runs = np.stack([spans.values.field(i).to_numpy(zero_copy_only=False) for i in (0, 1)], axis=1)
-                for begin, end in runs[np.argsort(runs[:, 0], kind="stable")].tolist():
-                    if begin > at or not cuts:
-                        kept.update(data[at:begin])
-                        cuts += 1
-                        at = begin
-                    left -= max(0, end - at)
+                data, kept, at, runs = text.as_py().encode(), [], 0, 0
+                places = np.zeros((0, 2), np.int64)
+                if spans.is_valid:
+                    places = np.stack([spans.values.field(i).to_numpy(zero_copy_only=False) for i in (0, 1)], axis=1)
+                for begin, end in places[np.argsort(places[:, 0], kind="stable")].tolist():
+                    if begin > at or not runs:
+                        kept.append(data[at:begin])
+                        runs += 1
                     at = max(at, end)
-                kept.update(data[at:])
-                rows.append((len(data) - left, cuts, kept.hexdigest()))
-            columns = list(zip(*rows)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays(
-                [batch["row_id"], pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.string())],
-                ["row_id", "_removed", "_spans", "_sha256"],
-            )
-
+                left = b"".join([*kept, data[at:]])
+                # A cut inside a character leaves bytes that are no text.
+                rows.append((left.decode(errors="ignore"), len(data), len(data) - len(left), runs, hashlib.sha256(left).hexdigest()))
+            columns = list(zip(*rows)) or [()] * 5
+            types = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string())
+            yield pa.RecordBatch.from_arrays([batch["row"], *map(pa.array, columns, types)], ["row", *names])
+
+    names = ("text", "n_bytes", "n_removed", "n_spans", "kept_sha256")
     listed = removed.groupBy("row_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
-    changed = texts.join(listed, "row_id").select("row_id", "text", "spans").mapInArrow(
-        cut, "row_id bigint, _removed bigint, _spans bigint, _sha256 string"
-    )
-    whole = docs.select("row_id", "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), F.sha2("text", 256).alias("_whole"))
-    return whole.join(changed, "row_id", "left").select(
-        "doc_id",
-        "n_bytes",
-        F.coalesce("_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("_spans", F.lit(0)).alias("n_spans"),
-        F.coalesce("_sha256", "_whole").alias("kept_sha256"),
-    )
+    schema = StructType([docs.schema["row"]])
+    for name, kind in zip(names, ("string", "long", "long", "long", "string")):
+        schema = schema.add(name, kind)
+    changed = texts.join(listed, "row_id", "left").select("row", "text", "spans").mapInArrow(cut, schema)
+    whole, none = whole_text(F.col("text")), F.lit(0).cast("bigint")
+    measures = (F.octet_length(whole).cast("bigint"), none, none, F.sha2(whole, 256))
+    return changed.unionByName(untouched.select("row", "text", *[m.alias(name) for name, m in zip(names[1:], measures)]))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, text.
+
+    ``n_spans`` counts the maximal removed runs, ``kept_sha256`` is the digest
+    of the remaining UTF-8 bytes and ``text`` is what they spell; of a character
+    that a cut divides, nothing stays there. Repeats are judged on the input, not
+    on what is left. A null text counts as the empty one and stays null. Rows may
+    share an id or lack one: each is a document of its own.
+    """
+    cut = cut_passages(docs.select(F.col("doc_id").cast("bigint"), "text"))
+    return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text")
+
+
+def drop_repeated_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` with the same rows and columns, and ``text`` without the passages that occur more than once."""
+    return cut_passages(docs).select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])

@@ -10,7 +10,7 @@ from reelstats.llm import line_templates
 from reelstats.llm.exact_copies import copy_groups, drop_copies
 from reelstats.llm.near_copies import drop_near_copies, near_copy_groups
 from reelstats.llm.quality_ratio import keep_good_documents, quality_verdicts
-from reelstats.llm.repeated_passages import LENGTH, repeated_passages
+from reelstats.llm.repeated_passages import LENGTH, drop_repeated_passages, repeated_passages
 from tests.llm.rows import SCHEMA, sentence
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -112,7 +112,19 @@ def test_repeated_passages_match_every_window(docs, rows, no_docs):
         runs = len(re.findall(rb"\x01+", bytes(gone)))
         assert (r.n_bytes, r.n_removed, r.n_spans) == (len(text), sum(gone), runs), r.doc_id
         assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
+        assert (r.text or "") == kept.decode(errors="ignore")
     assert repeated_passages(no_docs).count() == 0
+    assert drop_repeated_passages(no_docs).count() == 0
+
+
+def test_documents_keep_their_other_columns_without_repeated_passages(spark):
+    shared, first, second = "é" + sentence(43, 100), sentence(44, 30), sentence(45, 30)
+    docs = spark.createDataFrame(
+        [(1, "a", f"{first}{shared}", [1]), (2, None, f"{shared}{second}", None), (3, "c", None, [3])], "doc_id int, `row` string, text string, `row.id` array<int>"
+    )
+    cleaned = drop_repeated_passages(docs)
+    assert cleaned.schema == docs.schema
+    assert sorted(tuple(r) for r in cleaned.collect()) == [(1, "a", first, [1]), (2, None, second, None), (3, "c", None, [3])]
 
 
 def test_repeated_passages_of_rows_that_share_or_lack_an_id(spark):
