@@ -107,9 +107,8 @@ def rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
 def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
     """The tokens behind ``symbols``; any slice of a block's symbols can be expanded by itself."""
     while len(rules) and (is_rule := symbols >= first_rule).any():
-        width = 1 + is_rule.astype(np.int64)
-        place = np.cumsum(width) - width
-        longer = np.empty(int(width.sum()), dtype="<u2")
+        place = np.arange(len(symbols)) + np.cumsum(is_rule) - is_rule
+        longer = np.empty(len(symbols) + np.count_nonzero(is_rule), dtype="<u2")
         longer[place[~is_rule]] = symbols[~is_rule]
         pair = rules[symbols[is_rule].astype(np.int64) - first_rule]
         longer[place[is_rule]], longer[place[is_rule] + 1] = pair[:, 0], pair[:, 1]
@@ -173,14 +172,15 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            # One block at a time, as a batch may hold hundreds.
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 rules = np.frombuffer(row["rules"], dtype="<u2").reshape(-1, 2)
                 symbols = np.frombuffer(row["symbols"], dtype="<u2")
                 lengths = np.frombuffer(row["rule_lengths"], dtype="<u4")
-                per_symbol = np.ones(len(symbols), dtype=np.int64)
+                per_symbol = np.ones(len(symbols), dtype=np.uint32)
                 is_rule = symbols >= row["first_rule"]
                 per_symbol[is_rule] = lengths[symbols[is_rule].astype(np.int64) - row["first_rule"]]
-                ends = np.concatenate(([0], np.cumsum(per_symbol)))[np.cumsum([0, *row["doc_symbols"]])]
+                ends = np.concatenate(([0], np.cumsum(per_symbol, dtype=np.int64)))[np.cumsum([0, *row["doc_symbols"]])]
                 tokens = expand(symbols, rules, row["first_rule"])
                 ids = [tokens[a:b] for a, b in zip(ends[:-1], ends[1:])]
                 yield pa.RecordBatch.from_arrays(
