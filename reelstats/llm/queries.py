@@ -54,7 +54,7 @@ def token_store(spark: SparkSession, folder: str) -> DataFrame:
     """Place, length and checksum of every document in the stored token files."""
     path = new_output_dir(spark, "tokens")
     write_token_store(documents(spark, folder), path)
-    return read_token_store(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return read_token_store(spark, path, with_ids=False).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,6 +116,20 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarra
     return symbols
 
 
+def expand_block(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens of a block and the number of tokens before each symbol and after the last.
+
+    Every rule is expanded once, then each symbol's tokens are copied from there.
+    """
+    plain = np.arange(first_rule, dtype="<u2")
+    table = np.concatenate([plain, expand(np.arange(first_rule, first_rule + len(rules)).astype("<u2"), rules, first_rule)])
+    per_symbol = np.concatenate([np.ones(first_rule, np.int32), lengths.astype(np.int32)])
+    places = (np.cumsum(per_symbol) - per_symbol)[symbols]
+    counts = per_symbol[symbols]
+    before = np.concatenate(([0], np.cumsum(counts)))
+    return table[np.arange(before[-1]) + np.repeat(places - before[:-1], counts)], before
+
+
 def write_token_store(docs: DataFrame, path: str, folder: str | None = None, end_id: int = END_ID) -> None:
     """Encode all texts and write them to ``path`` in ascending ``doc_id`` order.
 
@@ -161,14 +175,15 @@ def write_token_store(docs: DataFrame, path: str, folder: str | None = None, end
     ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(path)
 
 
-def read_token_store(spark: SparkSession, path: str) -> DataFrame:
-    """One row per stored document: doc_id, start, n_tokens, ids, ids_crc32.
+def read_token_store(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """One row per stored document: doc_id, start, n_tokens, ids, ids_crc32; ``ids`` only if asked for.
 
     ``start`` counts the tokens of all documents before it, ``ids`` are
     unsigned 16-bit integers and ``ids_crc32`` is the checksum of the same ids
     as unsigned 32-bit integers.
     """
     stored = spark.read.schema(BLOCK_SCHEMA).parquet(path)
+    asked = ["ids"] if with_ids else []
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,11 +192,8 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                 rules = np.frombuffer(row["rules"], dtype="<u2").reshape(-1, 2)
                 symbols = np.frombuffer(row["symbols"], dtype="<u2")
                 lengths = np.frombuffer(row["rule_lengths"], dtype="<u4")
-                per_symbol = np.ones(len(symbols), dtype=np.uint32)
-                is_rule = symbols >= row["first_rule"]
-                per_symbol[is_rule] = lengths[symbols[is_rule].astype(np.int64) - row["first_rule"]]
-                ends = np.concatenate(([0], np.cumsum(per_symbol, dtype=np.int64)))[np.cumsum([0, *row["doc_symbols"]])]
-                tokens = expand(symbols, rules, row["first_rule"])
+                tokens, before = expand_block(symbols, rules, lengths, row["first_rule"])
+                ends = before[np.cumsum([0, *row["doc_symbols"]])]
                 ids = [tokens[a:b] for a, b in zip(ends[:-1], ends[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -189,21 +201,21 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                         pa.array(row["doc_ids"], pa.int64()),
                         pa.array(row["first_token"] + ends[:-1], pa.int64()),
                         pa.array(np.diff(ends), pa.int64()),
-                        pa.array([x.tobytes() for x in ids], pa.binary()),
                         pa.array([zlib.crc32(x.astype("<u4")) for x in ids], pa.int64()),
+                        *([pa.array([x.tobytes() for x in ids], pa.binary())] if with_ids else []),
                     ],
-                    ["shard", "doc_id", "_start", "n_tokens", "ids", "ids_crc32"],
+                    ["shard", "doc_id", "_start", "n_tokens", "ids_crc32", *asked],
                 )
 
     decoded = stored.mapInArrow(
-        documents, "shard int, doc_id bigint, _start bigint, n_tokens bigint, ids binary, ids_crc32 bigint"
+        documents, ", ".join(["shard int, doc_id bigint, _start bigint, n_tokens bigint, ids_crc32 bigint", *[f"{c} binary" for c in asked]])
     )
     # One row per shard, so at most as many as the writer had partitions.
     totals = stored.groupBy("shard").agg(F.sum("n_tokens").alias("_tokens"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("shard", F.coalesce(F.sum("_tokens").over(before), F.lit(0)).alias("_before"))
     return decoded.join(F.broadcast(offsets), "shard").select(
-        "doc_id", (F.col("_before") + F.col("_start")).alias("start"), "n_tokens", "ids", "ids_crc32"
+        "doc_id", (F.col("_before") + F.col("_start")).alias("start"), "n_tokens", *asked, "ids_crc32"
     )
 
 
