@@ -31,6 +31,17 @@ def test_history_sees_only_earlier_ratings(spark):
     ]
 
 
+def test_history_deals_only_heavy_keys_over_days(spark):
+    day = 86400
+    movies = fixtures.movies(spark, [(m, "A", "Drama|War" if m % 2 else "War") for m in range(1, 8)])
+    rows = [(u, m, 0.5 + (u * m) % 9 / 2, (u * 5 + m * 7) % 11 * day // 2) for u in range(1, 9) for m in range(1, 8) if u < 3 or m < 3]
+    rated = stored(history.dated_catalogue_ratings(movies, fixtures.ratings(spark, rows), fixtures.vocab(spark)), "rated")
+    whole, dealt = (sorted(tuple(r) for r in history.rating_history_features(rated, split_rows=n).collect()) for n in (1_000, 4))
+    assert whole == dealt and len(whole) == len(rows)
+    for user, _, _, ts, count, *_ in dealt:
+        assert count == sum(r[0] == user and r[3] < ts for r in rows)
+
+
 def test_ranges_and_leads_match_plain_redraws(spark, small_dir):
     t = RatingTables(spark, small_dir)
     users = stored(confidence.users_by_genre(t.movies, t.ratings, t.vocab), "users")
