@@ -48,6 +48,7 @@ def test_best_movie_needs_no_window(spark, small_dir):
 
 
 def test_latest_rating_uses_hash_aggregation(spark, small_dir):
+    # Hash tables of all pairs took several gigabytes in one task; a sort can go to disk.
     plan = _plan(jobs.latest_rating_per_user_movie_job(spark, small_dir))
-    assert "SortAggregate" not in plan
-    assert "partial_max_by" in plan or "max_by" in plan
+    assert "HashAggregate" not in plan
+    assert "partial_max" in plan and plan.count("Exchange hashpartitioning") == 1
