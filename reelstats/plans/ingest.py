@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.functions.ratings import recency_key
 from reelstats.operators.joins import valid_ratings
 from reelstats.sources.csv_lines import (
     parse_movie_lines,
@@ -60,21 +61,17 @@ def merge_rating_rows(ratings: DataFrame, drop_rows: DataFrame) -> DataFrame:
 
     The current row has the greatest ts (null oldest); on equal ts a drop row
     beats a stored row, then the higher rating wins. Both tables are dealt by
-    (user, movie) once, which serves two hash aggregates: the best score per
-    ts, then the score at the greatest ts.
+    (user, movie) once; each task sorts its rows and takes a maximum per pair.
     """
     stored = valid_ratings(ratings).select("user_id", "movie_id", "rating", "ts", F.lit(False).alias("_drop"))
     drop = drop_rows.select("user_id", "movie_id", "rating", "ts", F.lit(True).alias("_drop"))
-    per_ts = (
+    latest = (
         stored.unionByName(drop)
         .repartition("user_id", "movie_id")
-        .groupBy("user_id", "movie_id", "ts")
-        .agg(F.coalesce(F.max(F.when(F.col("_drop"), F.col("rating"))), F.max("rating")).alias("_r"))
-    )
-    undated = F.max(F.when(F.col("ts").isNull(), F.col("_r")))
-    return per_ts.groupBy("user_id", "movie_id").agg(
-        F.coalesce(F.max_by("_r", "ts"), undated).alias("rating"), F.max("ts").alias("ts")
+        .groupBy("user_id", "movie_id")
+        .agg(F.max(recency_key(F.col("ts"), F.col("rating"), F.col("_drop"))).alias("_l"))
     )
+    return latest.select("user_id", "movie_id", F.col("_l.score").alias("rating"), F.when(F.col("_l.has_ts"), F.col("_l.ts_value")).alias("ts"))
 
 
 def merge_rating_drop(ratings: DataFrame, lines: DataFrame, table_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from reelstats.plans import jobs
+from reelstats.plans.ingest import merge_rating_rows
+from tests import fixtures
 
 PLAN_JOBS = [
     "genre_rating_stats", "top_movie_per_genre", "explode_rating_genres", "join_movie_ratings",
@@ -52,3 +54,8 @@ def test_latest_rating_uses_hash_aggregation(spark, small_dir):
     plan = _plan(jobs.latest_rating_per_user_movie_job(spark, small_dir))
     assert "HashAggregate" not in plan
     assert "partial_max" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_merged_ratings_need_no_hash_tables(spark):
+    plan = _plan(merge_rating_rows(fixtures.ratings(spark), fixtures.ratings(spark)))
+    assert "HashAggregate" not in plan and plan.count("Exchange hashpartitioning") == 1
