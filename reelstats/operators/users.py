@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.ratings import utc_date
 from reelstats.operators.catalogue import movie_code_rows
-from reelstats.operators.joins import split_hot_key_join, valid_ratings
+from reelstats.operators.joins import split_hot_key_join, task_count, valid_ratings
 
 
 def user_rating_stats(ratings: DataFrame) -> DataFrame:
@@ -39,11 +39,15 @@ def user_rating_stats(ratings: DataFrame) -> DataFrame:
 
 
 def user_genre_totals(movies: DataFrame, ratings: DataFrame, vocab: DataFrame, **split) -> DataFrame:
-    """Exploded rating count ``n`` and sum ``s`` per (user_id, genre)."""
+    """Exploded rating count ``n`` and sum ``s`` per (user_id, genre).
+
+    A join task sees nearly every pair of user and genre only once, so its
+    totals take memory in proportion to its ratings, whose number is limited.
+    """
     rated = valid_ratings(ratings).select("user_id", "movie_id", "rating")
     codes = movie_code_rows(movies, vocab).select("movie_id", "genre")
     return (
-        split_hot_key_join(rated, codes, "movie_id", **split)
+        split_hot_key_join(rated, codes, "movie_id", **{"tasks": task_count(ratings), **split})
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
     )

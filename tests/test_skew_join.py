@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 from reelstats.operators import joins, users
@@ -50,6 +51,15 @@ def test_split_join_spreads_the_hot_key(spark):
             spark.conf.set(k, v)
 
 
+def test_ratings_per_join_task_are_limited(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    popular = fx.ratings(spark, [(user, movie, 4.0, user) for user in range(200) for movie in (1, 99)])
+    tasks = joins.task_count(popular)
+    assert tasks == 40
+    plan = users.distinct_raters_per_genre(fx.movies(spark), popular, fx.vocab(spark))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\(movie_id#\d+L, _salt#\d+L, {tasks}\), REPARTITION_BY_NUM", plan)
+
+
 def test_exploded_queries_do_not_depend_on_splitting(spark):
     m, r, v = fx.movies(spark), fx.ratings(spark), fx.vocab(spark)
     plain = Counter(tuple(x) for x in joins.explode_rating_genres(m, r, v).collect())
