@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.catalogue import movie_code_rows
-from reelstats.operators.joins import valid_ratings
+from reelstats.operators.joins import split_hot_key_join, task_count, valid_ratings
 
 
 def movie_max_rating_where(movies: DataFrame, ratings: DataFrame, selector: Column) -> DataFrame:
@@ -93,17 +93,21 @@ def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def orphan_ratings(ratings: DataFrame, movies: DataFrame, **split) -> DataFrame:
     """Valid ratings of movie ids missing from the catalogue, per missing id.
 
     The missing ids are found first, from one row per rated movie; only their
-    ratings are then aggregated.
+    ratings are then aggregated, per rater and then per movie. The ratings of a
+    popular movie are dealt over several tasks, whether it is missing or not.
     """
-    rated = valid_ratings(ratings)
+    rated = valid_ratings(ratings).select("user_id", "movie_id", "ts")
     missing = rated.select("movie_id").distinct().join(movies.select("movie_id"), "movie_id", "left_anti")
-    return rated.join(missing, "movie_id", "left_semi").groupBy("movie_id").agg(
-        F.count("*").alias("rating_count"),
-        F.countDistinct("user_id").alias("user_count"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+    per_rater = split_hot_key_join(rated, missing, "movie_id", "left_semi", **{"tasks": task_count(ratings), **split}).groupBy("movie_id", "user_id").agg(
+        F.count("*").alias("_n"), F.min("ts").alias("_first"), F.max("ts").alias("_last")
+    )
+    return per_rater.groupBy("movie_id").agg(
+        F.sum("_n").alias("rating_count"),
+        F.count("*").alias("user_count"),
+        F.min("_first").alias("first_ts"),
+        F.max("_last").alias("last_ts"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from reelstats.operators import joins, users
+from reelstats.operators import joins, movies, users
 from reelstats.operators.joins import heavy_keys, split_hot_key_join
 from tests import fixtures as fx
 
@@ -56,8 +56,10 @@ def test_ratings_per_join_task_are_limited(spark, monkeypatch):
     popular = fx.ratings(spark, [(user, movie, 4.0, user) for user in range(200) for movie in (1, 99)])
     tasks = joins.task_count(popular)
     assert tasks == 40
-    plan = users.distinct_raters_per_genre(fx.movies(spark), popular, fx.vocab(spark))._jdf.queryExecution().executedPlan().toString()
-    assert re.search(rf"hashpartitioning\(movie_id#\d+L, _salt#\d+L, {tasks}\), REPARTITION_BY_NUM", plan)
+    for found in (users.distinct_raters_per_genre(fx.movies(spark), popular, fx.vocab(spark)), movies.orphan_ratings(popular, fx.movies(spark))):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert re.search(rf"hashpartitioning\(movie_id#\d+L, _salt#\d+L, {tasks}\), REPARTITION_BY_NUM", plan)
+    assert [tuple(r) for r in found.collect()] == [(99, 200, 200, 0, 199)]
 
 
 def test_exploded_queries_do_not_depend_on_splitting(spark):
