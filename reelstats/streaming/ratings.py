@@ -12,8 +12,8 @@ nothing is lost or counted twice. A table and its checkpoint belong together;
 to start anew, take a new folder for both.
 
 Nothing is dropped for lateness: no pipeline sets a watermark. Totals are
-bounded by genres (and days), not by ratings; deduplication state grows with
-distinct rows, which exact answers require.
+bounded by genres (and days), not by ratings; what deduplication compares with
+grows with distinct rows, which exact answers require.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from reelstats.functions.ratings import recency_key
 from reelstats.operators.catalogue import movie_code_rows
-from reelstats.operators.joins import valid_ratings
+from reelstats.operators.joins import task_count, valid_ratings
 from reelstats.sources.csv_lines import parse_rating_lines, rejected_lines, valid_rating_rows
 from reelstats.sources.tables import SCHEMAS
 from reelstats.sources.versions import VersionedTables
@@ -189,12 +189,31 @@ def streaming_top_movie_per_genre(
 def streaming_rating_dedup(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> DataFrame:
     """Append each distinct valid rating row once, across restarts.
 
-    Seen rows are kept in the checkpointed deduplication state; the Parquet
-    file sink commits each micro-batch exactly once through its metadata log.
+    The state is the table itself: each batch writes the rows that no earlier
+    batch has written, under its number, and a batch that runs again after a stop
+    finds the same earlier rows. So the rows seen so far are compared by a join
+    and need not be held in the memory of the stream's tasks.
     """
-    distinct_rows = valid_ratings(stream).select(*RATING_KEY).dropDuplicates(list(RATING_KEY))
-    _run(distinct_rows.writeStream.outputMode("append").format("parquet").option("path", table_dir), checkpoint_dir)
-    return _read_table(stream.sparkSession, table_dir, distinct_rows.schema)
+    spark = stream.sparkSession
+    tables = VersionedTables(spark, table_dir)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        name = _batch_name(batch_id)
+
+        def unseen() -> DataFrame:
+            # Dealt first, so that a task looks for copies among a limited number of rows.
+            rows = valid_ratings(batch).select(*RATING_KEY).repartition(task_count(batch), *RATING_KEY).distinct()
+            earlier = [path for run, path in tables.runs("ratings").items() if run < name]
+            if not earlier:
+                return rows
+            seen = spark.read.parquet(*earlier)
+            return rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in RATING_KEY], "left_anti")
+
+        tables.step_path(name, "ratings", unseen)
+
+    _run(stream.writeStream.foreachBatch(add), checkpoint_dir)
+    written, schema = tables.runs("ratings").values(), StructType.fromDDL(SCHEMAS["ratings"])
+    return spark.read.schema(schema).parquet(*written) if written else spark.createDataFrame([], schema)
 
 
 def _latest_per_pair(rows: DataFrame, *also: str) -> DataFrame:

@@ -83,6 +83,16 @@ def test_dedup_and_latest_across_restart(spark, small_dir, scratch):
     assert _counter(lt, cols) == _counter(quality.latest_rating_per_user_movie(t.ratings), cols)
 
 
+def test_dedup_compares_with_its_table_and_not_with_a_state_store(spark, scratch):
+    source, place = f"{scratch}/landing", (f"{scratch}/table", f"{scratch}/checkpoint")
+    rows = [(1, 1, 4.0, None), (1, 1, 4.0, None), (1, 1, 4.0, 5), (2, 1, float("nan"), 5)]
+    for more in ([], [(3, 1, 4.0, None), (1, 1, 4.5, None)]):
+        fixtures.ratings(spark, rows + more).write.mode("append").parquet(source)
+        found = streams.streaming_rating_dedup(streams.read_rating_stream(spark, source), *place)
+        assert _counter(found, ["user_id", "movie_id", "rating", "ts"]) == Counter({(1, 1, 4.0, None): 1, (1, 1, 4.0, 5): 1} | {r: 1 for r in more})
+    assert not os.path.exists(f"{place[1]}/state")
+
+
 def test_restartable_ingest_writes_each_line_once(spark, small_dir, scratch):
     t = RatingTables(spark, small_dir)
     lines = t.rating_lines
