@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.text import release_year, trim_ws
 from reelstats.operators.graph import connected_components
 from reelstats.operators.joins import split_hot_key_join, valid_ratings
+from reelstats.sources.workspace import stored
 
 
 def film_keys(movies: DataFrame, links: DataFrame) -> DataFrame:
@@ -32,9 +33,10 @@ def film_keys(movies: DataFrame, links: DataFrame) -> DataFrame:
 
 def film_ids(movies: DataFrame, links: DataFrame, **split) -> DataFrame:
     """The film of every catalogue id: movie_id, film_id (the lowest id of the film)."""
-    keys = film_keys(movies, links)
+    # Keys and edges are read several times; stored, their titles are shuffled for one reading only.
+    keys = stored(film_keys(movies, links), "film-keys")
     shared = keys.groupBy("key").agg(F.min("movie_id").alias("first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    edges = split_hot_key_join(keys, shared, "key", **split).where("movie_id <> first").select(F.col("movie_id").alias("a"), F.col("first").alias("b")).distinct()
+    edges = stored(split_hot_key_join(keys, shared, "key", **split).where("movie_id <> first").select(F.col("movie_id").alias("a"), F.col("first").alias("b")).distinct(), "same-films")
     nodes = edges.select(F.col("a").alias("node")).union(edges.select("b"))
     films = connected_components(nodes, edges).select(F.col("node").alias("movie_id"), F.col("component").alias("film_id"))
     ids = movies.select("movie_id").distinct()

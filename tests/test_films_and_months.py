@@ -109,3 +109,12 @@ def test_refresh_goes_on_after_a_stop(spark, scratch, drop, monkeypatch):
             stops += 1
             assert tables.current_run() is None
     assert stops == 9 and sorted(found.collect()) == expected and tables.current_run() == "run"
+
+
+def test_links_between_ids_are_found_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(films, "connected_components", lambda nodes, edges, find=films.connected_components: seen.extend((nodes, edges)) or find(nodes, edges))
+    movies = fixtures.movies(spark, [(1, "A (1990)", None), (2, "A (1990)", None), (3, "B (1990)", None)])
+    links = spark.createDataFrame([(2, 7, None), (3, 7, None)], "movie_id bigint, imdb_id bigint, tmdb_id bigint")
+    assert {(r.movie_id, r.film_id) for r in films.film_ids(movies, links).collect()} == {(1, 1), (2, 1), (3, 1)}
+    assert all(table.inputFiles() for table in seen)  # read from storage, not worked out again for each use
